@@ -111,7 +111,7 @@ def box_summary(df: DataFrame, key: str, value: str, method: str = "linear") ->
     quart = exact_quantiles(cumulative, [key], value,
                             {"q1": 0.25, "median": 0.5, "q3": 0.75}, method)
     fences = quart.select(
-        key, "n", "q1", "median", "q3",
+        key, "q1", "median", "q3",
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo_fence"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi_fence"))
     x = F.col(value)

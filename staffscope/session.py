@@ -35,19 +35,24 @@ def build_session(master: str | None = None, app_name: str = "staffscope",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for stored tables, stream checkpoints and lineage cuts.
 
-    Jobs keep their stored tables, stream checkpoints and lineage cuts
-    below it, so it must be visible to every executor (HDFS, S3, a shared
-    mount). It is read from the session and never invented here.
+    It is ``spark.checkpoint.dir`` as the cluster names it, else the
+    context's checkpoint folder, else the session's warehouse folder (where
+    managed tables live). All are read from the session; none is invented
+    here, and each must be visible to every executor on a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for "
             "stored tables and checkpoints")
+    if root.startswith("file:"):
+        root = root[len("file:"):]
     return root.rstrip("/")
 
 
