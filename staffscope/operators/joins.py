@@ -30,7 +30,11 @@ def scope_workforce(tables: HrTables, departments: list[str] | None) -> HrTables
     the other tables keep rows whose employee_id belongs to a kept employee,
     a NULL id matching a NULL id, so orphan rows leave in every case.
     """
-    emp = filter_departments(tables.employees, departments)
+    return scope_to_employees(tables, filter_departments(tables.employees, departments))
+
+
+def scope_to_employees(tables: HrTables, emp: DataFrame) -> HrTables:
+    """The four tables restricted to the given employee rows and their ids."""
     return HrTables(
         employees=emp,
         attrition_log=semi_join_ids(tables.attrition_log, emp),

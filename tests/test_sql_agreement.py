@@ -12,19 +12,24 @@ import pkgutil
 import pytest
 
 import staffscope.plans as plans_pkg
+import staffscope.streaming as streaming_pkg
 from tests.compare import assert_same_rows, duck
 
 
 def _pairs():
     out = []
-    for info in pkgutil.iter_modules(plans_pkg.__path__):
-        mod = importlib.import_module(f"staffscope.plans.{info.name}")
+    modules = [f"staffscope.plans.{i.name}" for i in pkgutil.iter_modules(plans_pkg.__path__)]
+    modules += [f"staffscope.streaming.{i.name}"
+                for i in pkgutil.iter_modules(streaming_pkg.__path__)]
+    for module in modules:
+        mod = importlib.import_module(module)
+        short = module.rsplit(".", 1)[1]
         for name in dir(mod):
             if name.endswith("_SQL") and isinstance(getattr(mod, name), str):
                 job = getattr(mod, "run_" + name[:-4].lower(), None)
                 if job is not None:
                     out.append(pytest.param(job, getattr(mod, name),
-                                            id=f"{info.name}.{name[:-4].lower()}"))
+                                            id=f"{short}.{name[:-4].lower()}"))
     return out
 
 
