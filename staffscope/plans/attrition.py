@@ -98,6 +98,7 @@ def attrition_by_role_level(employees: DataFrame,
 
 
 def run_attrition_by_role_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attrition by role level within Risk & Compliance, in level order."""
     return attrition_by_role_level(_employees(spark, data_dir))
 
 
@@ -187,6 +188,7 @@ def cohort_comparison(employees: DataFrame, cohort: str = "Entity_B",
 
 
 def run_cohort_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attrition by role level within Risk & Compliance, in level order."""
     return cohort_comparison(_employees(spark, data_dir))
 
 
@@ -211,6 +213,7 @@ def level_hotspot(employees: DataFrame, department: str = "Risk & Compliance",
 
 
 def run_level_hotspot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attrition of the Entity_B cohort beside the Origin cohort."""
     return level_hotspot(_employees(spark, data_dir))
 
 

@@ -102,6 +102,7 @@ def engagement_trend_long(trend: DataFrame) -> DataFrame:
 
 
 def run_engagement_trend_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement means per wave and score in long form with readable labels."""
     return engagement_trend_long(agg.engagement_trend(_eng(spark, data_dir)))
 
 
@@ -237,6 +238,7 @@ def attrition_by_responder(flagged: DataFrame) -> DataFrame:
 
 
 def run_attrition_by_responder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement means per wave and score in long form with readable labels."""
     return attrition_by_responder(responders(_emp(spark, data_dir), _eng(spark, data_dir)))
 
 
@@ -269,6 +271,7 @@ def responder_risk_ratio(flagged: DataFrame) -> DataFrame:
 
 
 def run_responder_risk_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attrition of low survey responders against regular responders."""
     return responder_risk_ratio(responders(_emp(spark, data_dir), _eng(spark, data_dir)))
 
 
@@ -283,6 +286,7 @@ SELECT low_pct, regular_pct, low_pct / NULLIF(regular_pct, 0) AS ratio FROM g
 
 
 def low_responder_share_by_department(flagged: DataFrame) -> DataFrame:
+    """How many times faster low survey responders leave than regular ones."""
     return (flagged.where(F.col("department").isNotNull()).groupBy("department")
             .agg(F.count(F.lit(1)).alias("n_employees"),
                  F.count_if("low_responder").alias("n_low"))

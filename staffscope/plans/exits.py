@@ -53,6 +53,7 @@ def exit_type_counts(attrition_log: DataFrame) -> DataFrame:
 
 
 def run_exit_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of each exit type, most frequent first."""
     return exit_type_counts(_log(spark, data_dir)).orderBy("position")
 
 
@@ -92,6 +93,7 @@ def exit_mix_by_department(employees: DataFrame, attrition_log: DataFrame) -> Da
 
 
 def run_exit_mix_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of each exit type, most frequent first."""
     return exit_mix_by_department(read_table(spark, data_dir, "employees"),
                                   _log(spark, data_dir))
 

@@ -70,6 +70,7 @@ def takeaways(flagged: DataFrame, cohort: str = "Entity_B", baseline: str = "Ori
 
 
 def run_takeaways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline findings as finding, metric, value and display text."""
     emp = _emp(spark, data_dir)
     flagged = responders(emp.select("employee_id", "department", "role_level",
                                     "legacy_entity_code", "hipo_flag", "compa_ratio",
@@ -96,6 +97,7 @@ def cohort_rate_difference_test(employees: DataFrame, cohort: str = "Entity_B",
 
 
 def run_cohort_rate_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline findings as finding, metric, value and display text."""
     return cohort_rate_difference_test(_emp(spark, data_dir))
 
 
@@ -112,6 +114,7 @@ def level_hotspot_fisher_test(employees: DataFrame, department: str = "Risk & Co
 
 
 def run_level_hotspot_fisher_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-proportion z test of Entity_B attrition against Origin."""
     return level_hotspot_fisher_test(_emp(spark, data_dir))
 
 

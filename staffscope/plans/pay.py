@@ -35,6 +35,7 @@ def hipo_pay_compression(employees: DataFrame) -> DataFrame:
 
 
 def run_hipo_pay_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean compa-ratio of high potentials against everyone else."""
     return hipo_pay_compression(_emp(spark, data_dir))
 
 
@@ -96,6 +97,7 @@ def compa_summary_by_department_level(employees: DataFrame) -> DataFrame:
 
 
 def run_compa_summary_by_department_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean compa-ratio of high potentials against everyone else."""
     return compa_summary_by_department_level(_emp(spark, data_dir))
 
 

@@ -62,6 +62,7 @@ def latest_rating_in_order(performance: DataFrame) -> DataFrame:
 
 
 def run_latest_rating_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees per latest rating, always five rows from worst to best."""
     return latest_rating_in_order(_perf(spark, data_dir))
 
 
@@ -86,6 +87,7 @@ def attrition_by_rating(rated: DataFrame) -> DataFrame:
 
 
 def run_attrition_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees per latest rating, always five rows from worst to best."""
     emp = _emp(spark, data_dir).select("employee_id", "status")
     return attrition_by_rating(with_latest_rating(emp, _perf(spark, data_dir)))
 
@@ -123,6 +125,7 @@ def latest_rating_distribution_by_department(rated: DataFrame) -> DataFrame:
 
 def run_latest_rating_distribution_by_department(spark: SparkSession,
                                                  data_dir: str) -> DataFrame:
+    """Attrition by each employee's latest performance rating, worst to best."""
     emp = _emp(spark, data_dir).select("employee_id", "department")
     return latest_rating_distribution_by_department(
         with_latest_rating(emp, _perf(spark, data_dir)))
@@ -164,6 +167,7 @@ def regrettable_share_by_latest_rating(attrition_log: DataFrame,
 
 
 def run_regrettable_share_by_latest_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regrettable share of exits by the leaver's latest rating."""
     return regrettable_share_by_latest_rating(
         read_table(spark, data_dir, "attrition_log"), _perf(spark, data_dir))
 

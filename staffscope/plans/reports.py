@@ -36,6 +36,7 @@ def build_enriched_employees(tables: HrTables, path: str, threshold: float = 0.5
 
 
 def run_build_enriched_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store employees with response rate, low-responder flag and latest rating."""
     return build_enriched_employees(load_hr_tables(spark, data_dir),
                                     os.path.join(job_folder(spark, "enriched_employees"),
                                                  "employees"))
@@ -225,6 +226,7 @@ def eda_tables(tables: HrTables, enriched: DataFrame) -> dict[str, DataFrame]:
 
 
 def export_eda_tables(tables: HrTables, root: str) -> DataFrame:
+    """Store employees with response rate, low-responder flag and latest rating."""
     enriched = build_enriched_employees(tables, os.path.join(root, "_enriched_employees"))
     return write_report_tables(eda_tables(tables, enriched), root)
 

@@ -85,6 +85,7 @@ def headcount_by_department(employees: DataFrame) -> DataFrame:
 
 
 def run_headcount_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee rows per department, leavers included, smallest first."""
     return headcount_by_department(_employees(spark, data_dir)).orderBy("position")
 
 
@@ -113,6 +114,7 @@ def tenure_histogram(employees: DataFrame, bins: int = 30) -> DataFrame:
 
 
 def run_tenure_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee rows per department, leavers included, smallest first."""
     return tenure_histogram(_employees(spark, data_dir)).orderBy("bin")
 
 
@@ -132,6 +134,7 @@ FROM b, range(30) AS g(bin) LEFT JOIN c ON c.bin = g.bin
 
 
 def tenure_by_department(employees: DataFrame) -> DataFrame:
+    """Tenure in years as thirty equal-width bins, empty bins kept."""
     return (employees.where(F.col("department").isNotNull())
             .groupBy("department")
             .agg(F.count(F.lit(1)).alias("n_employees"),
@@ -205,6 +208,7 @@ def kpi_display(summary: DataFrame) -> DataFrame:
 
 
 def run_kpi_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures formatted for display with units."""
     return kpi_display(run_kpi_summary(spark, data_dir))
 
 
@@ -239,6 +243,7 @@ def kpi_by_department(employees: DataFrame, attrition_log: DataFrame) -> DataFra
 
 
 def run_kpi_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures formatted for display with units."""
     return kpi_by_department(_employees(spark, data_dir), _log(spark, data_dir))
 
 
