@@ -66,6 +66,25 @@ def with_baseline(grouped: DataFrame, employees: DataFrame,
     return grouped.withColumn(name, overall_attrition_rate(employees).scalar())
 
 
+def attrition_with_baseline(employees: DataFrame, key: str,
+                            name: str = "overall_pct") -> DataFrame:
+    """Attrition per non-null ``key`` beside the rate over all rows, in one scan.
+
+    Rows are grouped with the NULL key kept, the baseline is summed over the
+    group rows (one per key value, so the window is small), and only then is
+    the NULL group dropped: unknown groups count in the baseline, not as a row.
+    """
+    grouped = employees.groupBy(key).agg(*attrition_counts())
+    everyone = Window.partitionBy()
+    baseline = F.coalesce(
+        percent(F.sum("n_departed").over(everyone), F.sum("n_employees").over(everyone)),
+        F.lit(0.0))
+    return (grouped.withColumn(name, baseline)
+            .where(F.col(key).isNotNull())
+            .select(key, "n_employees", "n_departed",
+                    attrition_pct().alias("attrition_pct"), name))
+
+
 def segment_rate(employees: DataFrame, cond: Column) -> Column:
     """Aggregate expression: attrition_pct of the rows meeting ``cond``.
 

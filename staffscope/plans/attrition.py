@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.operators.aggregates import (
-    attrition_rate, overall_attrition, overall_attrition_rate, rank_positions,
-    segment_rate, with_baseline,
+    attrition_rate, attrition_with_baseline, overall_attrition, overall_attrition_rate,
+    rank_positions, segment_rate,
 )
 from staffscope.operators.stats import wilson_bounds
 from staffscope.sources.tables import read_table
@@ -42,8 +42,9 @@ FROM employees
 
 def attrition_by(employees: DataFrame, key: str, baseline: bool = True) -> DataFrame:
     """Attrition per non-null ``key``; optionally with the firm-wide ``overall_pct``."""
-    out = attrition_rate(employees, key).select(key, *RATE_COLUMNS)
-    return with_baseline(out, employees) if baseline else out
+    if baseline:
+        return attrition_with_baseline(employees, key)
+    return attrition_rate(employees, key).select(key, *RATE_COLUMNS)
 
 
 def run_attrition_by_department(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,13 @@ from pyspark.sql import types as T
 from staffscope import schema as S
 from staffscope.operators.joins import salted_lookup_join
 
-# Split on commas that are followed by an even number of quotes, i.e. that
-# stand outside a quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# A complete quoted field: quotes inside are doubled.
-QUOTED_FIELD = r'^"(?:[^"]|"")*"$'
-BYTE_ORDER_MARK = "﻿"
+# One field after its leading comma: a complete quoted field (quotes inside
+# doubled) or a run without commas and quotes. Possessive quantifiers keep
+# the scan linear in the line length, with no backtracking.
+FIELD_TOKEN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+# A complete quoted field.
+QUOTED_FIELD = r'^"(?:[^"]++|"")*+"$'
+BYTE_ORDER_MARK = "\ufeff"
 INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -39,14 +40,21 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """A CSV line as an array of raw (still quoted) fields."""
-    return F.split(line, FIELD_SEPARATOR, -1)
+    """A CSV line as an array of raw (still quoted) fields.
+
+    A comma is put in front of the line so that every field, the first one
+    included, is matched together with the comma before it.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_TOKEN), 1)
 
 
-def broken_quoting(raw_fields: Column) -> Column:
-    """True when a field holds a quote without being a complete quoted field."""
-    return F.exists(raw_fields,
-                    lambda f: f.contains('"') & ~f.rlike(QUOTED_FIELD))
+def broken_quoting(raw_fields: Column, line: Column) -> Column:
+    """True when the fields do not cover the whole line.
+
+    Text the tokenizer had to skip (a stray or unclosed quote) makes the
+    fields, joined by commas, differ from the line.
+    """
+    return F.array_join(raw_fields, ",") != line
 
 
 def with_file_parts(raw: DataFrame) -> DataFrame:
@@ -79,11 +87,11 @@ def parse_lines(raw: DataFrame, salt_buckets: int = 32) -> DataFrame:
     data = lines.where(F.col("line_no") > 1)
     joined = salted_lookup_join(data, headers, "file_name", F.col("line_no"), salt_buckets)
     raw_fields = split_fields(F.col("line"))
-    return joined.select(
-        "drop", "file_name", "table", "line_no", "header",
-        F.transform(raw_fields, unquote).alias("fields"),
-        (F.size(raw_fields) == F.size("header")).alias("field_count_ok"),
-        (~broken_quoting(raw_fields)).alias("quoting_ok"))
+    return (joined.withColumn("_raw", raw_fields)
+            .select("drop", "file_name", "table", "line_no", "header",
+                    F.transform("_raw", unquote).alias("fields"),
+                    (F.size("_raw") == F.size("header")).alias("field_count_ok"),
+                    (~broken_quoting(F.col("_raw"), F.col("line"))).alias("quoting_ok")))
 
 
 def _text_of(column: str) -> Column:
@@ -93,47 +101,44 @@ def _text_of(column: str) -> Column:
     return F.when(value.isin(S.NULL_TOKENS), F.lit(None).cast("string")).otherwise(value)
 
 
-def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, ok) for one present-or-null text value."""
+def _typed(text: Column, dtype: T.DataType) -> Column:
+    """The typed value of a text value; NULL when absent or when it fails the type."""
     if isinstance(dtype, (T.LongType, T.IntegerType)):
-        ok = text.rlike(INTEGER_TEXT)
         whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-        value = F.when(ok, whole.try_cast(dtype))
-        ok = ok & value.isNotNull()
-    elif isinstance(dtype, T.DoubleType):
-        value = text.try_cast(dtype)
-        ok = value.isNotNull()
-    elif isinstance(dtype, T.BooleanType):
+        return F.when(text.rlike(INTEGER_TEXT), whole.try_cast(dtype))
+    if isinstance(dtype, T.DoubleType):
+        return text.try_cast(dtype)
+    if isinstance(dtype, T.BooleanType):
         low = F.lower(text)
-        ok = low.isin("true", "false")
-        value = F.when(ok, low == F.lit("true"))
-    elif isinstance(dtype, T.DateType):
-        value = F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
-        ok = value.isNotNull()
-    else:
-        return text, F.lit(True)
-    return value, F.when(text.isNull(), F.lit(True)).otherwise(F.coalesce(ok, F.lit(False)))
+        return F.when(low.isin("true", "false"), low == F.lit("true"))
+    if isinstance(dtype, T.DateType):
+        return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    return text
 
 
 def bind_table(parsed: DataFrame, table: str) -> DataFrame:
     """Typed rows of one table kind with ``ok`` and ``reason`` per line.
 
-    Columns: drop, file_name, line_no, the table's CSV columns in declared
-    order, ok, reason.
+    Three narrow projections keep every expression small enough for
+    whole-stage codegen: the text bound to each column by header name, its
+    typed value, and the checks (a present text whose typed value is NULL
+    failed its type). Columns: drop, file_name, line_no, the table's CSV
+    columns in declared order, reason, ok.
     """
     columns = S.CSV_DROP_COLUMNS[table]
-    rows = parsed.where(F.col("table") == F.lit(table))
-    values, problems = [], []
-    for name in columns:
-        value, ok = _typed(_text_of(name), S.field_type(table, name))
-        values.append(value.alias(name))
-        problems.append(F.when(~ok, F.lit(f"invalid value for {name}")))
+    texts = (parsed.where(F.col("table") == F.lit(table))
+             .select("drop", "file_name", "line_no", "field_count_ok", "quoting_ok",
+                     *[_text_of(c).alias(f"_text_{c}") for c in columns]))
+    typed = texts.select(
+        "*", *[_typed(F.col(f"_text_{c}"), S.field_type(table, c)).alias(c) for c in columns])
+    problems = [F.when(F.col(f"_text_{c}").isNotNull() & F.col(c).isNull(),
+                       F.lit(f"invalid value for {c}")) for c in columns]
     reason = F.coalesce(
         F.when(~F.col("field_count_ok"), F.lit("field count differs from header")),
         F.when(~F.col("quoting_ok"), F.lit("broken quoting")),
         *problems)
-    return rows.select("drop", "file_name", "line_no", *values, reason.alias("reason")) \
-        .withColumn("ok", F.col("reason").isNull())
+    return (typed.select("drop", "file_name", "line_no", *columns, reason.alias("reason"))
+            .withColumn("ok", F.col("reason").isNull()))
 
 
 def scan_table(raw: DataFrame, table: str) -> DataFrame:
