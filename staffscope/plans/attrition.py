@@ -14,6 +14,7 @@ from staffscope.operators.aggregates import (
     attrition_rate, attrition_with_baseline, overall_attrition, overall_attrition_rate,
     rank_positions, segment_rate,
 )
+from staffscope.operators.joins import align_to_domain
 from staffscope.operators.stats import wilson_bounds
 from staffscope.sources.tables import read_table
 
@@ -234,3 +235,43 @@ def selection_baseline(employees: DataFrame) -> DataFrame:
     """Firm-wide counts and rate of a selection, as one row."""
     return overall_attrition(employees)
 
+
+
+# Tenure bands in months: label, lower bound (inclusive), upper bound (exclusive).
+TENURE_BANDS = [("<1y", 0, 12), ("1-2y", 12, 24), ("2-5y", 24, 60), ("5-10y", 60, 120),
+                ("10y+", 120, None)]
+
+
+def attrition_by_tenure_band(employees: DataFrame) -> DataFrame:
+    """Attrition per tenure band, always one row per band in band order."""
+    months = F.col("tenure_months")
+    band = F.lit(None).cast("string")
+    for label, lo, hi in reversed(TENURE_BANDS):
+        inside = months >= lo if hi is None else (months >= lo) & (months < hi)
+        band = F.when(inside, F.lit(label)).otherwise(band)
+    rates = attrition_rate(employees.withColumn("tenure_band", band), "tenure_band")
+    return (align_to_domain(rates, "tenure_band", [b[0] for b in TENURE_BANDS])
+            .select("position", "tenure_band",
+                    F.coalesce("n_employees", F.lit(0)).alias("n_employees"),
+                    F.coalesce("n_departed", F.lit(0)).alias("n_departed"),
+                    "attrition_pct"))
+
+
+def run_attrition_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attrition per tenure band: where in the employee life cycle people leave."""
+    return attrition_by_tenure_band(_employees(spark, data_dir))
+
+
+ATTRITION_BY_TENURE_BAND_SQL = """
+WITH b AS (SELECT * FROM (VALUES (1, '<1y', 0, 12), (2, '1-2y', 12, 24), (3, '2-5y', 24, 60),
+                                 (4, '5-10y', 60, 120), (5, '10y+', 120, NULL))
+           AS t(position, tenure_band, lo, hi))
+SELECT b.position::INTEGER AS position, b.tenure_band,
+       count(e.tenure_months)::BIGINT AS n_employees,
+       count_if(e.status = 'departed')::BIGINT AS n_departed,
+       (100 * count_if(e.status = 'departed') / NULLIF(count(e.tenure_months), 0))::DOUBLE
+         AS attrition_pct
+FROM b LEFT JOIN employees e
+  ON e.tenure_months >= b.lo AND (b.hi IS NULL OR e.tenure_months < b.hi)
+GROUP BY 1, 2
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staffscope import schema as S
 from staffscope.functions.columns import (
-    is_true, percent, ratio, responder_label, title_label,
+    is_departed, is_true, percent, ratio, responder_label, title_label,
 )
 from staffscope.operators import aggregates as agg
 from staffscope.operators.enrich import (
@@ -305,3 +305,58 @@ SELECT department, count(*)::BIGINT AS n_employees, count_if(low_responder)::BIG
 FROM f WHERE department IS NOT NULL GROUP BY department
 """
 
+
+
+def engagement_before_exit(employees: DataFrame, engagement: DataFrame) -> DataFrame:
+    """Leavers' scores in their last answered wave against their earlier waves.
+
+    Leavers are employee ids with a row whose status is exactly 'departed'.
+    Per leaver and score: the mean over the last answered wave and over all
+    earlier answered waves; then, per score, the mean of those over leavers
+    with both, and the mean change (last minus earlier).
+    """
+    leavers = (employees.where(F.col("employee_id").isNotNull()).groupBy("employee_id")
+               .agg(F.max(is_departed()).alias("_left")).where("_left")
+               .select("employee_id"))
+    answered = (respondents(engagement).where(F.col("wave_number").isNotNull())
+                .join(leavers, "employee_id", "left_semi"))
+    last = answered.groupBy("employee_id").agg(F.max("wave_number").alias("_last"))
+    marked = answered.join(last, "employee_id").withColumn(
+        "_is_last", F.col("wave_number") == F.col("_last"))
+    per_leaver = marked.groupBy("employee_id").agg(
+        *[F.avg(F.when(F.col("_is_last"), F.col(c))).alias(f"{c}__last") for c in S.SCORE_COLUMNS],
+        *[F.avg(F.when(~F.col("_is_last"), F.col(c))).alias(f"{c}__earlier")
+          for c in S.SCORE_COLUMNS])
+    long = per_leaver.select(
+        "employee_id",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("score"),
+                                     F.col(f"{c}__last").alias("last"),
+                                     F.col(f"{c}__earlier").alias("earlier"))
+                            for c in S.SCORE_COLUMNS])).alias("s")).select("employee_id", "s.*")
+    both = long.where(F.col("last").isNotNull() & F.col("earlier").isNotNull())
+    return (both.groupBy("score")
+            .agg(F.count(F.lit(1)).alias("n_leavers"), F.avg("last").alias("mean_last"),
+                 F.avg("earlier").alias("mean_earlier"),
+                 F.avg(F.col("last") - F.col("earlier")).alias("mean_change")))
+
+
+def run_engagement_before_exit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does engagement drop in a leaver's last answered wave?"""
+    return engagement_before_exit(_emp(spark, data_dir), _eng(spark, data_dir))
+
+
+ENGAGEMENT_BEFORE_EXIT_SQL = "WITH l AS (SELECT employee_id FROM employees WHERE employee_id IS NOT NULL " \
+    "GROUP BY employee_id HAVING bool_or(COALESCE(status = 'departed', false))), " \
+    "a AS (SELECT g.* FROM engagement g WHERE g.response_flag AND g.wave_number IS NOT NULL " \
+    "AND g.employee_id IN (SELECT employee_id FROM l)), " \
+    "w AS (SELECT a.*, a.wave_number = max(a.wave_number) OVER (PARTITION BY a.employee_id) AS is_last " \
+    "FROM a), " \
+    "p AS (UNPIVOT (SELECT employee_id, " + ", ".join(
+        f"avg({c}) FILTER (WHERE is_last) AS {c}__last, "
+        f"avg({c}) FILTER (WHERE NOT is_last) AS {c}__earlier" for c in S.SCORE_COLUMNS) + \
+    " FROM w GROUP BY employee_id) ON " + ", ".join(
+        f"({c}__last, {c}__earlier) AS {c}" for c in S.SCORE_COLUMNS) + \
+    " INTO NAME score VALUE last, earlier) " \
+    "SELECT score, count(*)::BIGINT AS n_leavers, avg(last) AS mean_last, " \
+    "avg(earlier) AS mean_earlier, avg(last - earlier) AS mean_change FROM p " \
+    "WHERE last IS NOT NULL AND earlier IS NOT NULL GROUP BY score"

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope import schema as S
-from staffscope.functions.columns import is_true, percent, ratio
+from staffscope.functions.columns import is_true, latest_review_key, percent, ratio
 from staffscope.operators import aggregates as agg
 from staffscope.operators.enrich import latest_review, with_latest_rating
-from staffscope.operators.joins import align_to_domain
+from staffscope.operators.joins import align_to_domain, department_membership
 from staffscope.sources.tables import read_table
 
 
@@ -181,3 +181,72 @@ SELECT ro.position::INTEGER AS position, ro.performance_rating,
        COALESCE(c.n, 0)::BIGINT AS n_log_rows, (100 * c.nt / NULLIF(c.nf, 0))::DOUBLE AS regrettable_pct
 FROM ro LEFT JOIN c ON c.performance_rating = ro.performance_rating
 """
+
+
+# --- promotions ---------------------------------------------------------------------
+
+def promotion_rate_by_department(employees: DataFrame, performance: DataFrame) -> DataFrame:
+    """Per department and review cycle: reviews, promotions and the promotion rate.
+
+    Exact repeated review rows (same review_seq) count once. Reviews reach a
+    department through distinct (employee_id, department) pairs; they are
+    counted per employee and cycle before that join.
+    """
+    reviews = (performance.where(F.col("employee_id").isNotNull()
+                                 & F.col("review_date").isNotNull())
+               .dropDuplicates(["review_seq"])
+               .groupBy("employee_id", "review_date")
+               .agg(F.count(F.lit(1)).alias("_reviews"),
+                    F.count_if(is_true("promotion_flag")).alias("_promoted")))
+    return (reviews.join(department_membership(employees), "employee_id", "inner")
+            .groupBy("department", "review_date")
+            .agg(F.sum("_reviews").cast("long").alias("n_reviews"),
+                 F.sum("_promoted").cast("long").alias("n_promoted"))
+            .withColumn("promotion_pct", percent("n_promoted", "n_reviews")))
+
+
+def run_promotion_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reviews with a promotion per department and review cycle."""
+    return promotion_rate_by_department(_emp(spark, data_dir), _perf(spark, data_dir))
+
+
+PROMOTION_RATE_BY_DEPARTMENT_SQL = """
+WITH m AS (SELECT DISTINCT employee_id, department FROM employees
+           WHERE employee_id IS NOT NULL AND department IS NOT NULL),
+r AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY review_seq) AS rn FROM performance
+        WHERE employee_id IS NOT NULL AND review_date IS NOT NULL) WHERE rn = 1)
+SELECT m.department, r.review_date, count(*)::BIGINT AS n_reviews,
+       count_if(r.promotion_flag)::BIGINT AS n_promoted,
+       (100 * count_if(r.promotion_flag) / count(*))::DOUBLE AS promotion_pct
+FROM r JOIN m ON r.employee_id = m.employee_id GROUP BY 1, 2
+"""
+
+
+def attrition_by_latest_promotion(employees: DataFrame, performance: DataFrame) -> DataFrame:
+    """Attrition of employees promoted in their latest review against the rest."""
+    pick = F.max_by(F.col("promotion_flag"), latest_review_key())
+    latest = (performance.where(F.col("employee_id").isNotNull())
+              .groupBy("employee_id").agg(pick.alias("promoted")))
+    rated = employees.join(latest, "employee_id", "left")
+    return agg.attrition_rate(rated, "promoted").select(
+        "promoted", "n_employees", "n_departed", "attrition_pct")
+
+
+def run_attrition_by_latest_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attrition by whether the latest review came with a promotion."""
+    return attrition_by_latest_promotion(_emp(spark, data_dir), _perf(spark, data_dir))
+
+
+ATTRITION_BY_LATEST_PROMOTION_SQL = """
+WITH lp AS (
+  SELECT employee_id, promotion_flag FROM (
+    SELECT *, row_number() OVER (PARTITION BY employee_id
+      ORDER BY review_date IS NULL DESC, review_date DESC, review_seq DESC) AS rn
+    FROM performance WHERE employee_id IS NOT NULL) WHERE rn = 1)
+SELECT lp.promotion_flag AS promoted, count(*)::BIGINT AS n_employees,
+       count_if(e.status = 'departed')::BIGINT AS n_departed,
+       (100 * count_if(e.status = 'departed') / count(*))::DOUBLE AS attrition_pct
+FROM employees e JOIN lp ON e.employee_id = lp.employee_id
+WHERE lp.promotion_flag IS NOT NULL GROUP BY 1
+"""
