@@ -11,16 +11,60 @@ from staffscope.operators.filters import filter_departments
 from staffscope.sources.tables import HrTables
 
 
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of the rows of ``df`` (NULL included).
+
+    At most ``1 / share`` keys can qualify, so the result is small by
+    construction and safe to broadcast. Counting is a partial aggregate.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = df.agg(F.count(F.lit(1)).alias("_total")).scalar()
+    return counts.where(F.col("_rows") >= total * F.lit(share)).select(key)
+
+
+def _key_match(left: DataFrame, right: DataFrame, key: str, right_key: str,
+               null_safe: bool):
+    return (left[key].eqNullSafe(right[right_key]) if null_safe
+            else left[key] == right[right_key])
+
+
+def skew_safe_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left_semi",
+                   null_safe: bool = False, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Join a large table to a lookup with one row per key, hot keys split off.
+
+    Rows of ``big`` whose key is hot (at least ``share`` of all rows, so at
+    most ``1 / share`` keys) meet their lookup rows through a broadcast join
+    and never shuffle; the remaining rows take the ordinary shuffle join,
+    where no key can hold more than ``share`` of the rows. ``how`` is
+    ``left_semi`` or ``inner``.
+    """
+    hot = F.broadcast(hot_keys(big, key, share).withColumnRenamed(key, "_hot_key"))
+    hot_lookup = F.broadcast(
+        lookup.join(hot, _key_match(lookup, hot, key, "_hot_key", null_safe), "left_semi"))
+    is_hot = _key_match(big, hot, key, "_hot_key", null_safe)
+    hot_rows = big.join(hot, is_hot, "left_semi")
+    cold_rows = big.join(hot, is_hot, "left_anti")
+
+    def join(rows: DataFrame, right: DataFrame) -> DataFrame:
+        r = right.withColumnRenamed(key, "_lookup_key")
+        out = rows.join(r, _key_match(rows, r, key, "_lookup_key", null_safe), how)
+        return out.drop("_lookup_key") if how != "left_semi" else out
+
+    return join(hot_rows, hot_lookup).unionByName(join(cold_rows, lookup))
+
+
 def semi_join_ids(df: DataFrame, ids: DataFrame, null_safe: bool = True) -> DataFrame:
     """Rows of ``df`` whose employee_id occurs in ``ids``; never multiplied.
 
-    With ``null_safe`` a NULL id matches a NULL id. Adaptive execution splits
-    a hot id (a third of the rows on one key) across tasks.
+    With ``null_safe`` a NULL id matches a NULL id. A hot id (the survey
+    system's placeholder, or any id holding a large share of rows) is joined
+    by broadcast instead of landing in one shuffle partition.
     """
-    right = ids.select(F.col("employee_id").alias("_scope_id")).distinct()
-    cond = (df["employee_id"].eqNullSafe(right["_scope_id"]) if null_safe
-            else df["employee_id"] == right["_scope_id"])
-    return df.join(right, cond, "left_semi")
+    right = ids.select("employee_id").distinct()
+    return skew_safe_join(df, right, "employee_id", "left_semi", null_safe)
 
 
 def scope_workforce(tables: HrTables, departments: list[str] | None) -> HrTables:
@@ -99,15 +143,3 @@ def status_membership(employees: DataFrame) -> DataFrame:
             .select("employee_id", "status").distinct())
 
 
-def salted_lookup_join(big: DataFrame, small: DataFrame, key: str,
-                       salt_of_big, buckets: int = 32) -> DataFrame:
-    """Equi-join ``big`` to ``small`` (one row per key) with the key salted.
-
-    A key that holds a large share of ``big`` would land in one task; each
-    ``small`` row is copied ``buckets`` times and each ``big`` row picks one
-    copy by ``salt_of_big``, spreading that key over ``buckets`` tasks.
-    """
-    salted_small = small.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    salted_big = big.withColumn("_salt", F.pmod(salt_of_big, F.lit(buckets)).cast("int"))
-    return salted_big.join(salted_small, [key, "_salt"], "inner").drop("_salt")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffscope import schema as S
-from staffscope.operators.joins import salted_lookup_join
+from staffscope.operators.joins import skew_safe_join
 
 # One field after its leading comma: a complete quoted field (quotes inside
 # doubled) or a run without commas and quotes. Possessive quantifiers keep
@@ -75,17 +75,17 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_name", names.alias("header"))
 
 
-def parse_lines(raw: DataFrame, salt_buckets: int = 32) -> DataFrame:
+def parse_lines(raw: DataFrame) -> DataFrame:
     """Data lines with their file's header attached and split into fields.
 
     Columns: drop, file_name, table, line_no, header, fields, field_count_ok,
-    quoting_ok. The per-file header is joined with a salted key, so one very
-    large file spreads over ``salt_buckets`` tasks.
+    quoting_ok. Lines of a very large file (a hot key) meet their header by
+    broadcast; other files take a shuffle join.
     """
     lines = with_file_parts(raw)
     headers = file_headers(lines)
     data = lines.where(F.col("line_no") > 1)
-    joined = salted_lookup_join(data, headers, "file_name", F.col("line_no"), salt_buckets)
+    joined = skew_safe_join(data, headers, "file_name", "inner")
     raw_fields = split_fields(F.col("line"))
     return (joined.withColumn("_raw", raw_fields)
             .select("drop", "file_name", "table", "line_no", "header",
