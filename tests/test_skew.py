@@ -22,7 +22,8 @@ def test_semi_join_matches_plain_join_null_safe(spark):
     got = skew_safe_join(big, lookup, "k", "left_semi", null_safe=True).collect()
     want = big.join(lookup, big["k"].eqNullSafe(lookup["k"]), "left_semi").collect()
     assert_same_rows(got, [tuple(r) for r in want])
-    assert len(got) == 1000 + sum(1 for i in range(3000) if i % 3 and i % 97 == 5) + 40
+    keys = [0 if i % 3 == 0 else i % 97 for i in range(3000)]
+    assert len(got) == sum(1 for k in keys if k in (0, 5)) + 40
 
 
 def test_inner_join_attaches_lookup_columns(spark):
