@@ -195,16 +195,19 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 EXIT_FIELDS = ["exit_type", "pathway", "regrettable_flag"]
 
 
+def exit_labels() -> dict[str, Column]:
+    """Display text of the exit fields: as stored, booleans 'True'/'False', NULL 'nan'."""
+    return {"exit_type": as_label("exit_type"), "pathway": as_label("pathway"),
+            "regrettable_flag": bool_label("regrettable_flag")}
+
+
 def exit_characteristics(attrition_log: DataFrame, keep_nulls: bool = True) -> DataFrame:
     """Counts of exit type, pathway and regrettable flag as (field, value, n).
 
     Values are text as stored; booleans read 'True'/'False' and a missing
     value is its own 'nan' category unless ``keep_nulls`` is false.
     """
-    labelled = attrition_log.select(
-        as_label("exit_type").alias("exit_type"),
-        as_label("pathway").alias("pathway"),
-        bool_label("regrettable_flag").alias("regrettable_flag"))
+    labelled = attrition_log.select(*[c.alias(n) for n, c in exit_labels().items()])
     long = labelled.unpivot([], EXIT_FIELDS, "field", "value")
     counts = long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
     if not keep_nulls:

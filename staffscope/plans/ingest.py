@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -52,16 +53,20 @@ def ingest_drop(raw: DataFrame, target: str) -> DataFrame:
     parsed_path = os.path.join(target, "_parsed_lines")
     write_table(csv_drop.parse_lines(raw), parsed_path)
     parsed = spark.read.parquet(parsed_path)
-    bound = []
-    for table in S.HR_TABLES:
-        b = csv_drop.bind_table(parsed, table).persist(StorageLevel.MEMORY_AND_DISK)
-        bound.append(b)
-        write_table(b.where("ok").drop("ok", "reason"), os.path.join(target, table),
-                    partition_by=["drop"])
+    bound = [csv_drop.bind_table(parsed, t).persist(StorageLevel.MEMORY_AND_DISK)
+             for t in S.HR_TABLES]
     bad = bound[0].transform(csv_drop.quarantine)
     for b in bound[1:]:
         bad = bad.unionByName(csv_drop.quarantine(b))
-    write_table(bad, os.path.join(target, "quarantine"), partition_by=["drop"])
+    outputs = {t: b.where("ok").drop("ok", "reason") for t, b in zip(S.HR_TABLES, bound)}
+    outputs["quarantine"] = bad
+
+    def write(item):
+        name, df = item
+        write_table(df, os.path.join(target, name), partition_by=["drop"])
+
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        list(pool.map(write, outputs.items()))
     counts = csv_drop.file_counts(raw, bound)
     counts_path = os.path.join(target, "_file_counts")
     write_table(counts, counts_path)

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope import schema as S
+from staffscope.functions.columns import is_true, percent
 from staffscope.operators import aggregates as agg
+from staffscope.operators.distributions import box_summary
 from staffscope.operators.enrich import enrich_employees
-from staffscope.operators.joins import scope_to_employees, scope_workforce
+from staffscope.operators.filters import filter_departments
+from staffscope.operators.joins import scope_workforce
 from staffscope.plans import attrition, engagement, performance, workforce
 from staffscope.plans.findings import takeaways
 from staffscope.session import job_folder
-from staffscope.sources.sinks import write_table
+from staffscope.sources.sinks import write_table, write_tables
 from staffscope.sources.tables import HrTables, load_hr_tables, read_table
-from staffscope.operators.distributions import box_summary
 
 
 # --- enriched employees -------------------------------------------------------
@@ -147,18 +149,67 @@ SELECT * EXCLUDE (rn) FROM (
 
 # --- report bundles ---------------------------------------------------------------
 
-def dashboard_tables(scoped: HrTables, enriched: DataFrame) -> dict[str, DataFrame]:
-    """Every dashboard table over one scoped workforce."""
-    emp, log = scoped.employees, scoped.attrition_log
+def _scoped_per_id(per_id: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of a per-employee aggregate whose id is selected (NULL matches NULL).
+
+    ``per_id`` holds at most one row per id (and key), so the join has no
+    hot key whatever the skew of the table it was aggregated from.
+    """
+    return per_id.join(ids, per_id["employee_id"].eqNullSafe(ids["_selected_id"]),
+                       "left_semi")
+
+
+def selection_tables(tables: HrTables, employees: DataFrame) -> dict[str, DataFrame]:
+    """Survey and exit figures of a selection of employees, from per-employee sums.
+
+    Scoping keeps every row of a selected id and no row of any other id, so
+    summing per employee first and scoping the sums gives the same figures
+    as scoping the rows, without shuffling a single survey or exit row.
+    """
+    ids = employees.select(F.col("employee_id").alias("_selected_id")).distinct()
+    answered = tables.engagement.where(F.col("response_flag")
+                                       & F.col("wave_number").isNotNull())
+    wave_sums = answered.groupBy("employee_id", "wave_number").agg(
+        *agg.score_sums(["employee_id", "wave_number"]))
+    trend = (_scoped_per_id(wave_sums, ids).groupBy("wave_number")
+             .agg(*agg.means_from_sums(["wave_number"]))
+             .select("wave_number", *S.SCORE_COLUMNS).orderBy("wave_number"))
+    labelled = tables.attrition_log.select(
+        "employee_id", "regrettable_flag",
+        *[label.alias(f"_{name}") for name, label in agg.exit_labels().items()])
+    log_sums = (labelled.groupBy("employee_id", *[f"_{n}" for n in agg.EXIT_FIELDS])
+                .agg(F.count(F.lit(1)).alias("_rows"),
+                     F.count("regrettable_flag").alias("_flagged"),
+                     F.count_if(is_true("regrettable_flag")).alias("_regrettable")))
+    scoped_log = _scoped_per_id(log_sums, ids)
+    regret = scoped_log.agg(
+        F.when(F.coalesce(F.sum("_rows"), F.lit(0)) == 0, F.lit(0.0))
+        .otherwise(percent(F.sum("_regrettable"), F.sum("_flagged")))
+        .alias("regrettable_pct"))
+    exits = (scoped_log.select("_rows", *[F.col(f"_{n}").alias(n) for n in agg.EXIT_FIELDS])
+             .unpivot(["_rows"], agg.EXIT_FIELDS, "field", "value")
+             .groupBy("field", "value").agg(F.sum("_rows").cast("long").alias("n")))
+    kpi = (employees.agg(*agg.kpi_aggregates())
+           .withColumn("regrettable_pct", regret.scalar())
+           .select("active_headcount", "attrition_pct", "avg_tenure_years",
+                   "regrettable_pct", "avg_compa_ratio"))
+    return {"engagement_trend": trend, "exit_characteristics": exits, "kpi_summary": kpi}
+
+
+def dashboard_tables(tables: HrTables, employees: DataFrame,
+                     enriched: DataFrame) -> dict[str, DataFrame]:
+    """Every dashboard table over one selection of employees."""
+    emp = employees
+    selection = selection_tables(tables, emp)
     return {
-        "kpi_summary": agg.kpi_summary(emp, log),
+        "kpi_summary": selection["kpi_summary"],
         "headcount_by_department": workforce.headcount_by_department(emp),
         "tenure_histogram": workforce.tenure_histogram(emp),
         "attrition_by_department": attrition.attrition_by(emp, "department"),
         "attrition_by_cohort": attrition.attrition_by(emp, "legacy_entity_code"),
         "attrition_by_role_level": attrition.attrition_by_role_level(emp),
-        "exit_characteristics": agg.exit_characteristics(log),
-        "engagement_trend": agg.engagement_trend(scoped.engagement),
+        "exit_characteristics": selection["exit_characteristics"],
+        "engagement_trend": selection["engagement_trend"],
         "attrition_by_responder": engagement.attrition_by_responder(enriched),
         "compa_box_summary_hazen": box_summary(emp, "hipo_flag", "compa_ratio", "hazen"),
         "attrition_by_rating": performance.attrition_by_rating(enriched),
@@ -170,12 +221,10 @@ def write_report_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each table to its own folder below ``root``; one row per table
     with its row count, read back from what was written."""
     spark = next(iter(tables.values())).sparkSession
-    counts = []
-    for name, df in tables.items():
-        path = os.path.join(root, name)
-        write_table(df, path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
-                      .select(F.lit(name).alias("table_name"), "n_rows"))
+    paths = write_tables(tables, root)
+    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
+              .select(F.lit(name).alias("table_name"), "n_rows")
+              for name, path in paths.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -184,22 +233,29 @@ def write_report_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
 
 def department_dashboard_bundle(tables: HrTables, departments: list[str] | None,
                                 root: str) -> DataFrame:
-    """Scope to a selection and write every dashboard table below ``root``.
+    """Write every dashboard table of a department selection below ``root``.
 
-    The default selection is every non-null department, so employees with
-    no department leave. With no employee left nothing is written and the
+    The four tables are scoped to the selection (see ``scope_workforce``):
+    employee reports read the selected rows, and survey, review and exit
+    figures are summed per employee before the selection is applied. The
+    default selection is every non-null department, so employees with no
+    department leave. With no employee selected nothing is written and the
     result is empty.
     """
     spark = tables.employees.sparkSession
     if departments is None:
-        every_department = tables.employees.where(F.col("department").isNotNull())
-        scoped = scope_to_employees(tables, every_department)
+        selected = tables.employees.where(F.col("department").isNotNull())
     else:
-        scoped = scope_workforce(tables, departments)
-    if scoped.employees.isEmpty():
+        selected = filter_departments(tables.employees, departments)
+    if selected.isEmpty():
         return spark.createDataFrame([], "table_name string, n_rows bigint")
-    enriched = build_enriched_employees(scoped, os.path.join(root, "_enriched_employees"))
-    return write_report_tables(dashboard_tables(scoped, enriched), root)
+    # Enrichment joins by id equality and a selected id keeps all its survey
+    # and review rows, so the selection's enrichment reads the whole tables.
+    selection = HrTables(selected, tables.attrition_log, tables.engagement,
+                         tables.performance)
+    enriched = build_enriched_employees(selection,
+                                        os.path.join(root, "_enriched_employees"))
+    return write_report_tables(dashboard_tables(tables, selected, enriched), root)
 
 
 def run_department_dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each named table to its own folder below ``root``."""
-    return {name: write_table(df, os.path.join(root, name))
-            for name, df in tables.items()}
+def write_tables(tables: dict[str, DataFrame], root: str,
+                 max_parallel: int = 4) -> dict[str, str]:
+    """Write each named table to its own folder below ``root``.
+
+    The writes are independent Spark jobs; up to ``max_parallel`` are
+    submitted at once from driver threads, so small report jobs share the
+    executors instead of running one after another.
+    """
+    def one(item):
+        name, df = item
+        return name, write_table(df, os.path.join(root, name))
+
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        return dict(pool.map(one, tables.items()))

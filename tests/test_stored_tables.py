@@ -89,3 +89,18 @@ def test_bundle_baseline_is_the_selection(spark, tmp_path):
     assert (row.department, row.attrition_pct, row.overall_pct) == ("Sales", 50.0, 50.0)
     kpi = spark.read.parquet(os.path.join(root, "kpi_summary")).first()
     assert kpi.regrettable_pct == 100.0 and kpi.active_headcount == 1
+
+
+def test_bundle_figures_equal_row_level_scoping(spark, odd_dir, tmp_path):
+    from staffscope.operators import aggregates as agg
+    from staffscope.operators.joins import scope_workforce
+    tables = load_hr_tables(spark, odd_dir)
+    root = str(tmp_path / "odd")
+    department_dashboard_bundle(tables, ["Legal", "Sales"], root)
+    scoped = scope_workforce(tables, ["Legal", "Sales"])
+    expected = {"kpi_summary": agg.kpi_summary(scoped.employees, scoped.attrition_log),
+                "exit_characteristics": agg.exit_characteristics(scoped.attrition_log),
+                "engagement_trend": agg.engagement_trend(scoped.engagement)}
+    for name, df in expected.items():
+        assert_same_rows(spark.read.parquet(os.path.join(root, name)).collect(),
+                         [tuple(r) for r in df.collect()])
