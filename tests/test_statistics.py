@@ -203,3 +203,21 @@ def test_bootstrap_interval_brackets_the_ratio_and_is_repeatable(spark, sf_small
     assert a.ratio_lower < a.ratio < a.ratio_upper
     assert (a.ratio_lower, a.ratio_upper) == (b.ratio_lower, b.ratio_upper)
     assert a.n_replicates == 400
+
+
+@pytest.mark.parametrize("partitions,bound", [(1, 0), (7, 0), (32, 0), (8, 10**6)])
+def test_running_counts_across_range_partitions(spark, partitions, bound):
+    from staffscope.operators.distributions import value_counts_cumulative
+    rng = random.Random(partitions)
+    rows = [("hot" if rng.random() < 0.6 else rng.choice("abcde"),
+             rng.randint(0, 300) / 100, rng.choice([1, 2])) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, x double, k int")
+    got = {(r.g, r.x): (r.c, r.cum, r.n) for r in
+           value_counts_cumulative(df, ["g"], "x", partitions=partitions,
+                                   max_values_per_task=bound).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        xs = sorted(r[1] for r in rows if r[0] == g)
+        for x in sorted(set(xs)):
+            want[(g, x)] = (xs.count(x), sum(1 for v in xs if v <= x), len(xs))
+    assert got == want
