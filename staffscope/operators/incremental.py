@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from staffscope.functions.columns import latest_review_key, ratio
 from staffscope.operators.enrich import latest_review, low_responder, survey_response_counts
+from staffscope.sources.sinks import complete_versions, write_tables
 
 DERIVED = ["survey_response_rate", "low_responder", "performance_rating"]
+PARTS = ("enriched", "response_counts", "latest_reviews", "applied_responses")
 
 
 @dataclass(frozen=True)
@@ -96,14 +98,12 @@ def refresh_state(state: EnrichedState, new_engagement: DataFrame,
     )
 
 
-PARTS = ("enriched", "response_counts", "latest_reviews", "applied_responses")
 
 
 def write_state(state: EnrichedState, path: str) -> EnrichedState:
     """Write every part below ``path`` and return the state read back."""
     spark = state.enriched.sparkSession
-    for part in PARTS:
-        getattr(state, part).write.mode("overwrite").parquet(os.path.join(path, part))
+    write_tables({part: getattr(state, part) for part in PARTS}, path)
     return read_state(spark, path)
 
 
@@ -113,11 +113,14 @@ def read_state(spark: SparkSession, path: str) -> EnrichedState:
 
 class EnrichedStore:
     """Versioned folders of the enriched state: each refresh writes a new
-    version and never rewrites the one it reads."""
+    version and never rewrites the one it reads. The current version is the
+    newest one whose parts all finished writing, found in storage, so a
+    restarted driver picks up where the last complete refresh ended."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self.version = -1
+        versions = complete_versions(spark, root, PARTS)
+        self.version = versions[-1][0] if versions else -1
 
     def _path(self, version: int) -> str:
         return os.path.join(self.root, f"version={version:06d}")
@@ -128,9 +131,14 @@ class EnrichedStore:
         return write_state(initial_state(employees, engagement, performance, threshold),
                            self._path(self.version))
 
+    def current(self) -> EnrichedState:
+        if self.version < 0:
+            raise RuntimeError(f"no complete enriched state below {self.root}")
+        return read_state(self.spark, self._path(self.version))
+
     def refresh(self, new_engagement: DataFrame, new_performance: DataFrame,
                 threshold: float = 0.5) -> EnrichedState:
-        current = read_state(self.spark, self._path(self.version))
+        current = self.current()
         self.version += 1
         return write_state(refresh_state(current, new_engagement, new_performance, threshold),
                            self._path(self.version))

@@ -17,7 +17,7 @@ from staffscope.operators.joins import scope_workforce
 from staffscope.plans import attrition, engagement, performance, workforce
 from staffscope.plans.findings import takeaways
 from staffscope.session import job_folder
-from staffscope.sources.sinks import write_table, write_tables
+from staffscope.sources.sinks import complete_versions, write_table, write_tables
 from staffscope.sources.tables import HrTables, load_hr_tables, read_table
 
 
@@ -111,7 +111,7 @@ def refresh_snapshot(employees: DataFrame, path: str) -> DataFrame:
     reads, so a failed run leaves the previous version intact.
     """
     spark = employees.sparkSession
-    versions = _versions(spark, path)
+    versions = complete_versions(spark, path)
     current = spark.read.parquet(versions[-1][1]) if versions else None
     next_version = (versions[-1][0] + 1) if versions else 0
     target = os.path.join(path, f"version={next_version:06d}")
@@ -119,21 +119,6 @@ def refresh_snapshot(employees: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("version=") and fs.exists(done):
-            out.append((int(name.split("=", 1)[1]), status.getPath().toString()))
-    return sorted(out)
-
-
 def run_current_employee_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per employee, the newest extract winning."""
     return refresh_snapshot(read_table(spark, data_dir, S.EMPLOYEES),

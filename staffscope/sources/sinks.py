@@ -36,3 +36,28 @@ def write_tables(tables: dict[str, DataFrame], root: str,
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
         return dict(pool.map(one, tables.items()))
+
+
+def complete_versions(spark, path: str, parts: tuple[str, ...] = ("",)) -> list[tuple[int, str]]:
+    """Versions ``<path>/version=<n>`` whose every part finished writing.
+
+    A part is finished when its ``_SUCCESS`` marker exists, so a version
+    left half-written by a failed run is ignored. Sorted by version number.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    root = hadoop_path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith("version="):
+            continue
+        done = all(fs.exists(hadoop_path(hadoop_path(status.getPath(), part) if part
+                                         else status.getPath(), "_SUCCESS"))
+                   for part in parts)
+        if done:
+            out.append((int(name.split("=", 1)[1]), status.getPath().toString()))
+    return sorted(out)

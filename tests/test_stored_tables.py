@@ -104,3 +104,17 @@ def test_bundle_figures_equal_row_level_scoping(spark, odd_dir, tmp_path):
     for name, df in expected.items():
         assert_same_rows(spark.read.parquet(os.path.join(root, name)).collect(),
                          [tuple(r) for r in df.collect()])
+
+
+def test_enriched_store_resumes_from_storage(spark, tmp_path):
+    emp = frame(spark, "employees", [employee(1), employee(2)])
+    root = str(tmp_path / "store")
+    first = EnrichedStore(spark, root)
+    first.build(emp, frame(spark, "engagement", [survey(1, 1, True, response_id=1)]),
+                frame(spark, "performance", []))
+    again = EnrichedStore(spark, root)          # a new driver finds version 0
+    assert again.version == 0
+    state = again.refresh(frame(spark, "engagement", [survey(1, 2, False, response_id=2)]),
+                          frame(spark, "performance", []))
+    rates = {r.employee_id: r.survey_response_rate for r in state.enriched.collect()}
+    assert rates == {1: 0.5, 2: None}
