@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staffscope import schema as S
 from staffscope.session import job_folder
 from staffscope.sources import csv_drop
+from staffscope.sources.csv_files import read_csv_lines
 from staffscope.sources.sinks import write_table
 from staffscope.sources.tables import read_table
 
@@ -42,11 +43,12 @@ def run_scan_performance_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_drop(raw: DataFrame, target: str) -> DataFrame:
     """Load CSV drop lines into typed tables below ``target``.
 
-    Writes ``<target>/<table>`` for the four kinds and ``<target>/quarantine``,
-    all partitioned by drop folder; with dynamic partition overwrite a
-    rerun of a drop replaces that drop's rows and leaves other drops alone.
-    The parsed lines are written once and read back, so each output reads
-    a short lineage. Returns the per-file counts.
+    Writes ``<target>/<table>.parquet`` for the four kinds and
+    ``<target>/quarantine.parquet``, all partitioned by drop folder; with
+    dynamic partition overwrite a rerun of a drop replaces that drop's rows
+    and leaves other drops alone. ``target`` can then be passed as the data
+    folder of every report job. The parsed lines are written once and read
+    back, so each output reads a short lineage. Returns the per-file counts.
     """
     spark = raw.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -63,7 +65,7 @@ def ingest_drop(raw: DataFrame, target: str) -> DataFrame:
 
     def write(item):
         name, df = item
-        write_table(df, os.path.join(target, name), partition_by=["drop"])
+        write_table(df, os.path.join(target, f"{name}.parquet"), partition_by=["drop"])
 
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
         list(pool.map(write, outputs.items()))
@@ -75,6 +77,11 @@ def ingest_drop(raw: DataFrame, target: str) -> DataFrame:
     return spark.read.parquet(counts_path)
 
 
+def ingest_csv_folders(spark: SparkSession, folders: list[str] | str, target: str) -> DataFrame:
+    """Load drop folders of CSV files into typed tables below ``target``."""
+    return ingest_drop(read_csv_lines(spark, folders), target)
+
+
 def run_ingest_hr_csv_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered CSV file; report data, loaded and quarantined lines per file."""
     return ingest_drop(_raw(spark, data_dir), job_folder(spark, "hr_csv_drop"))

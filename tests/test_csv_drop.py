@@ -127,10 +127,36 @@ def test_ingest_counts_and_rerun_replaces(spark, sf_small, tmp_path):
         _, counts = brute_force(lines, table)
         for name, (n_data, loaded) in counts.items():
             assert first[name] == (n_data, loaded, n_data - loaded)
-    before = {t: spark.read.parquet(f"{target}/{t}").count() for t in S.HR_TABLES}
+    before = {t: spark.read.parquet(f"{target}/{t}.parquet").count() for t in S.HR_TABLES}
     ingest_drop(raw, target)
-    after = {t: spark.read.parquet(f"{target}/{t}").count() for t in S.HR_TABLES}
+    after = {t: spark.read.parquet(f"{target}/{t}.parquet").count() for t in S.HR_TABLES}
     assert before == after
-    bad = spark.read.parquet(f"{target}/quarantine")
+    bad = spark.read.parquet(f"{target}/quarantine.parquet")
     assert bad.count() == sum(v[2] for v in first.values())
     assert bad.where("reason IS NULL").count() == 0
+
+
+def test_csv_folder_round_trip_and_reports(spark, sf_small, tmp_path):
+    """Lines written out as CSV files read back exactly, and reports run on the load."""
+    from staffscope.plans.attrition import run_attrition_by_department
+    from staffscope.plans.ingest import ingest_csv_folders
+    from staffscope.sources.csv_files import read_csv_lines
+    raw = read_table(spark, sf_small, S.RAW_CSV_LINES)
+    rows = [tuple(r) for r in raw.collect()]
+    folders = set()
+    for name in {r[0] for r in rows}:
+        drop, file = name.rsplit("/", 1)
+        folder = tmp_path / "drops" / drop
+        folder.mkdir(parents=True, exist_ok=True)
+        folders.add(str(folder))
+        lines = [r[2] for r in sorted((r for r in rows if r[0] == name), key=lambda r: r[1])]
+        (folder / file).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    got = read_csv_lines(spark, sorted(folders)).collect()
+    # The text reader drops a byte-order mark at the start of a file.
+    want = [(n, no, line[1:] if no == 1 and line.startswith("\ufeff") else line)
+            for n, no, line in rows]
+    assert_same_rows(got, want)
+    target = str(tmp_path / "tables")
+    ingest_csv_folders(spark, sorted(folders), target)
+    report = run_attrition_by_department(spark, target).collect()
+    assert report and all(0 <= r.attrition_pct <= 100 for r in report)
