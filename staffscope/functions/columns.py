@@ -84,6 +84,11 @@ def responder_label(flag="low_responder") -> Column:
             .otherwise(as_label(c)))
 
 
+def round_metric(value, digits: int = 1) -> Column:
+    """Round for display, halves to even (rates to 1 digit, compa-ratios to 3)."""
+    return F.bround(col_or_name(value), digits)
+
+
 def fixed(value, decimals: int, suffix: str = "") -> Column:
     """Fixed decimals, halves to even on the exact binary value; NULL as 'nan'.
 

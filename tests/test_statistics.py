@@ -221,3 +221,10 @@ def test_running_counts_across_range_partitions(spark, partitions, bound):
         for x in sorted(set(xs)):
             want[(g, x)] = (xs.count(x), sum(1 for v in xs if v <= x), len(xs))
     assert got == want
+
+
+def test_round_metric_rounds_halves_to_even(spark):
+    from staffscope.functions.columns import round_metric
+    df = spark.createDataFrame([(6.25, 0.1255), (6.35, 1.0005), (None, None)], "a double, b double")
+    got = [tuple(r) for r in df.select(round_metric("a", 1), round_metric("b", 3)).collect()]
+    assert got == [(6.2, 0.126), (6.4, 1.0), (None, None)]
