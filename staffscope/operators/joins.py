@@ -25,34 +25,39 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame
     return counts.where(F.col("_rows") >= total * F.lit(share)).select(key)
 
 
-def _key_match(left: DataFrame, right: DataFrame, key: str, right_key: str,
-               null_safe: bool):
-    return (left[key].eqNullSafe(right[right_key]) if null_safe
-            else left[key] == right[right_key])
-
-
 def skew_safe_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left_semi",
                    null_safe: bool = False, share: float = HOT_KEY_SHARE) -> DataFrame:
     """Join a large table to a lookup with one row per key, hot keys split off.
 
-    Rows of ``big`` whose key is hot (at least ``share`` of all rows, so at
-    most ``1 / share`` keys) meet their lookup rows through a broadcast join
-    and never shuffle; the remaining rows take the ordinary shuffle join,
-    where no key can hold more than ``share`` of the rows. ``how`` is
-    ``left_semi`` or ``inner``.
+    Keys holding at least ``share`` of the rows of ``big`` are found with one
+    aggregation; there are at most ``1 / share`` of them, so that short list
+    is brought to the driver. Rows with a hot key meet the matching lookup
+    rows (a filtered, equally short table) through a broadcast join and never
+    shuffle; all other rows take the ordinary shuffle join, where no key can
+    hold more than ``share`` of them. ``how`` is ``left_semi`` or ``inner``.
     """
-    hot = F.broadcast(hot_keys(big, key, share).withColumnRenamed(key, "_hot_key"))
-    hot_lookup = F.broadcast(
-        lookup.join(hot, _key_match(lookup, hot, key, "_hot_key", null_safe), "left_semi"))
-    is_hot = _key_match(big, hot, key, "_hot_key", null_safe)
-    hot_rows = big.join(hot, is_hot, "left_semi")
-    cold_rows = big.join(hot, is_hot, "left_anti")
+    hot = [r[0] for r in hot_keys(big, key, share).collect()]
+    values = [v for v in hot if v is not None]
+    null_hot = null_safe and any(v is None for v in hot)
+
+    def is_hot(df: DataFrame):
+        cond = F.col(key).isin(values) if values else F.lit(False)
+        if null_hot:
+            cond = cond | F.col(key).isNull()
+        return F.coalesce(cond, F.lit(False))
 
     def join(rows: DataFrame, right: DataFrame) -> DataFrame:
         r = right.withColumnRenamed(key, "_lookup_key")
-        out = rows.join(r, _key_match(rows, r, key, "_lookup_key", null_safe), how)
+        cond = (rows[key].eqNullSafe(r["_lookup_key"]) if null_safe
+                else rows[key] == r["_lookup_key"])
+        out = rows.join(r, cond, how)
         return out.drop("_lookup_key") if how != "left_semi" else out
 
+    if not hot:
+        return join(big, lookup)
+    hot_rows = big.where(is_hot(big))
+    cold_rows = big.where(~is_hot(big))
+    hot_lookup = F.broadcast(lookup.where(is_hot(lookup)))
     return join(hot_rows, hot_lookup).unionByName(join(cold_rows, lookup))
 
 

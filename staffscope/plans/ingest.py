@@ -60,7 +60,9 @@ def ingest_drop(raw: DataFrame, target: str) -> DataFrame:
     bad = bound[0].transform(csv_drop.quarantine)
     for b in bound[1:]:
         bad = bad.unionByName(csv_drop.quarantine(b))
-    outputs = {t: b.where("ok").drop("ok", "reason") for t, b in zip(S.HR_TABLES, bound)}
+    outputs = {t: csv_drop.good_rows(b, ["drop", "file_name", "line_no",
+                                         *S.CSV_DROP_COLUMNS[t]])
+               for t, b in zip(S.HR_TABLES, bound)}
     outputs["quarantine"] = bad
 
     def write(item):

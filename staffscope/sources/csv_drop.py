@@ -141,14 +141,29 @@ def bind_table(parsed: DataFrame, table: str) -> DataFrame:
             .withColumn("ok", F.col("reason").isNull()))
 
 
+def good_rows(bound: DataFrame, columns: list[str]) -> DataFrame:
+    """The lines of ``bound`` without a reason, as typed rows of ``columns``.
+
+    Rows are kept by a generator over a zero-or-one element array rather
+    than a filter: a filter on the derived ``reason`` would be pushed below
+    the projections and evaluate every typed check a second time.
+    """
+    row = F.struct(*[F.col(c) for c in columns], F.col("reason"))
+    kept = F.filter(F.array(row), lambda r: r["reason"].isNull())
+    return bound.select(F.inline(kept)).select(*columns)
+
+
 def scan_table(raw: DataFrame, table: str) -> DataFrame:
     """Good lines of every ``<table>.csv`` file as typed rows (declared columns only)."""
-    bound = bind_table(parse_lines(raw), table)
-    return bound.where(F.col("ok")).select(*S.CSV_DROP_COLUMNS[table])
+    columns = S.CSV_DROP_COLUMNS[table]
+    return good_rows(bind_table(parse_lines(raw), table), columns)
 
 
 def quarantine(bound: DataFrame) -> DataFrame:
-    return bound.where(~F.col("ok")).select("drop", "file_name", "line_no", "reason")
+    """Bad lines with their reason (selected by a generator, as in ``good_rows``)."""
+    row = F.struct("drop", "file_name", "line_no", "reason")
+    kept = F.filter(F.array(row), lambda r: r["reason"].isNotNull())
+    return bound.select(F.inline(kept))
 
 
 def file_counts(raw: DataFrame, bound_tables: list[DataFrame]) -> DataFrame:
