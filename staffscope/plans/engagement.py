@@ -192,7 +192,10 @@ def run_late_rows_by_wave(spark: SparkSession, data_dir: str,
                           max_delay_days: int = 60) -> DataFrame:
     """Per wave, rows recorded more than ``max_delay_days`` after the wave."""
     eng = _eng(spark, data_dir)
-    delay = F.datediff(F.to_date("recorded_at"), F.col("survey_date"))
+    # The UTC calendar day of the instant, whatever the session time zone.
+    recorded_day = F.date_from_unix_date(
+        F.floor(F.unix_micros("recorded_at") / F.lit(86_400_000_000)).cast("int"))
+    delay = F.datediff(recorded_day, F.col("survey_date"))
     return (eng.where(F.col("wave_number").isNotNull()).groupBy("wave_number")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(delay > max_delay_days).alias("n_late"),

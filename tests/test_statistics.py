@@ -1,4 +1,4 @@
-"""Distributions, formats and statistics against brute-force references."""
+"""Distributions, formats and statistics against brute-force computations."""
 
 from __future__ import annotations
 
