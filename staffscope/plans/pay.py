@@ -122,3 +122,35 @@ def run_approx_median_tenure_by_cohort(spark: SparkSession, data_dir: str) -> Da
     out = approx_quantiles(_emp(spark, data_dir), ["legacy_entity_code", "status"],
                            "tenure_months", {"median_months": 0.5})
     return out.withColumn("median_months", F.col("median_months").cast("int"))
+
+
+def pay_position_by_cohort(employees: DataFrame) -> DataFrame:
+    """Exact compa-ratio quartiles per acquisition cohort and role level.
+
+    Shows whether acquired cohorts sit lower in their pay ranges than the
+    origin cohort at the same level.
+    """
+    keys = ["legacy_entity_code", "role_level"]
+    base = employees.where(agg.not_null(*keys, "compa_ratio"))
+    quartiles = exact_quantiles(value_counts_cumulative(base, keys, "compa_ratio"), keys,
+                                "compa_ratio", {"q1": 0.25, "median": 0.5, "q3": 0.75},
+                                "linear")
+    means = base.groupBy(*keys).agg(F.avg("compa_ratio").alias("mean"))
+    return (quartiles.join(means, keys)
+            .select(*keys, F.col("n").cast("long").alias("n_values"), "q1", "median", "q3",
+                    "mean"))
+
+
+def run_pay_position_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compa-ratio quartiles per acquisition cohort and role level."""
+    return pay_position_by_cohort(_emp(spark, data_dir))
+
+
+PAY_POSITION_BY_COHORT_SQL = """
+SELECT legacy_entity_code, role_level, count(*)::BIGINT AS n_values,
+       quantile_cont(compa_ratio, 0.25) AS q1, quantile_cont(compa_ratio, 0.5) AS median,
+       quantile_cont(compa_ratio, 0.75) AS q3, avg(compa_ratio) AS mean
+FROM employees
+WHERE legacy_entity_code IS NOT NULL AND role_level IS NOT NULL AND compa_ratio IS NOT NULL
+GROUP BY legacy_entity_code, role_level
+"""
