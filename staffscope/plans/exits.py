@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffscope.functions.columns import as_label, is_true
+from staffscope.functions.columns import as_label, is_true, percent
 from staffscope.operators import aggregates as agg
 from staffscope.operators.joins import department_membership
 from staffscope.sources.tables import read_table
@@ -106,3 +106,47 @@ SELECT m.department, COALESCE(a.exit_type, 'nan') AS exit_type,
 FROM attrition_log a JOIN m ON a.employee_id = m.employee_id
 GROUP BY 1, 2, 3
 """
+
+
+def regrettable_exits_by_cohort(employees: DataFrame, attrition_log: DataFrame) -> DataFrame:
+    """Exit log rows, regrettable share and pull share per acquisition cohort.
+
+    Log rows reach a cohort through distinct (employee_id, cohort) pairs;
+    they are counted per employee before that join.
+    """
+    per_id = (attrition_log.where(F.col("employee_id").isNotNull())
+              .groupBy("employee_id")
+              .agg(F.count(F.lit(1)).alias("_rows"),
+                   F.count("regrettable_flag").alias("_flagged"),
+                   F.count_if(is_true("regrettable_flag")).alias("_regrettable"),
+                   F.count("pathway").alias("_with_pathway"),
+                   F.count_if(F.col("pathway") == "pull").alias("_pull")))
+    cohorts = (employees.where(F.col("employee_id").isNotNull()
+                               & F.col("legacy_entity_code").isNotNull())
+               .select("employee_id", "legacy_entity_code").distinct())
+    sums = (per_id.join(cohorts, "employee_id", "inner")
+            .groupBy("legacy_entity_code")
+            .agg(*[F.sum(c).alias(c) for c in
+                   ("_rows", "_flagged", "_regrettable", "_with_pathway", "_pull")]))
+    return sums.select(
+        "legacy_entity_code", F.col("_rows").cast("long").alias("n_log_rows"),
+        percent("_regrettable", "_flagged").alias("regrettable_pct"),
+        percent("_pull", "_with_pathway").alias("pull_pct"))
+
+
+def run_regrettable_exits_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Are the exits from acquired cohorts the ones the firm regrets?"""
+    return regrettable_exits_by_cohort(read_table(spark, data_dir, "employees"),
+                                       _log(spark, data_dir))
+
+
+REGRETTABLE_EXITS_BY_COHORT_SQL = """
+WITH m AS (SELECT DISTINCT employee_id, legacy_entity_code FROM employees
+           WHERE employee_id IS NOT NULL AND legacy_entity_code IS NOT NULL)
+SELECT m.legacy_entity_code, count(*)::BIGINT AS n_log_rows,
+       (100 * count_if(a.regrettable_flag) / NULLIF(count(a.regrettable_flag), 0))::DOUBLE
+         AS regrettable_pct,
+       (100 * count_if(a.pathway = 'pull') / NULLIF(count(a.pathway), 0))::DOUBLE AS pull_pct
+FROM attrition_log a JOIN m ON a.employee_id = m.employee_id
+GROUP BY 1
+"""
