@@ -51,7 +51,6 @@ def ingest_drop(raw: DataFrame, target: str) -> DataFrame:
     back, so each output reads a short lineage. Returns the per-file counts.
     """
     spark = raw.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     parsed_path = os.path.join(target, "_parsed_lines")
     write_table(csv_drop.parse_lines(raw), parsed_path)
     parsed = spark.read.parquet(parsed_path)

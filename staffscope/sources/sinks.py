@@ -12,12 +12,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> str:
     """Write ``df`` as Parquet to ``path`` and return the path.
 
-    With ``partition_by`` and the session's dynamic partition overwrite,
-    ``overwrite`` replaces only the partitions present in ``df``.
+    With ``partition_by``, ``overwrite`` is dynamic: it replaces only the
+    partitions present in ``df`` and leaves the others as they are.
     """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = (writer.option("partitionOverwriteMode", "dynamic")
+                  .partitionBy(*partition_by))
     writer.parquet(path)
     return path
 
