@@ -91,10 +91,12 @@ def orphan_rows_by_table(employees: DataFrame, others: dict[str, DataFrame]) ->
 
 def reconcile_departures(employees: DataFrame, attrition_log: DataFrame) -> DataFrame:
     """One row: n_departed, n_log_rows, matched_share of departed rows in the log."""
-    departed = employees.where(is_departed()).select("employee_id")
+    departed = (employees.where(is_departed()).groupBy("employee_id")
+                .agg(F.count(F.lit(1)).alias("_rows")))
     marked = departed.join(logged_ids(attrition_log), "employee_id", "left")
-    counts = marked.agg(F.count(F.lit(1)).alias("n_departed"),
-                        F.count("_in_log").alias("_matched"))
+    counts = marked.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n_departed"),
+                        F.coalesce(F.sum(F.when(F.col("_in_log"), F.col("_rows"))),
+                                   F.lit(0)).alias("_matched"))
     n_log = attrition_log.agg(F.count(F.lit(1)).alias("n_log_rows"))
     return counts.select(
         "n_departed",
@@ -107,11 +109,15 @@ def unlogged_departures_by_department(employees: DataFrame,
     """Per department: departed rows, those absent from the log, and log rows
     of the department's employees that no employees row marks departed."""
     depts = employees.where(F.col("department").isNotNull())
-    departed = (depts.where(is_departed()).select("department", "employee_id")
+    # Departed rows are counted per (department, employee) first, so repeated
+    # rows of one employee reach the join as a single row.
+    departed = (depts.where(is_departed()).groupBy("department", "employee_id")
+                .agg(F.count(F.lit(1)).alias("_rows"))
                 .join(logged_ids(attrition_log), "employee_id", "left")
                 .groupBy("department")
-                .agg(F.count(F.lit(1)).alias("n_departed"),
-                     F.count_if(F.col("_in_log").isNull()).alias("n_unlogged")))
+                .agg(F.sum("_rows").alias("n_departed"),
+                     F.sum(F.when(F.col("_in_log").isNull(), F.col("_rows"))
+                           .otherwise(F.lit(0))).alias("n_unlogged")))
     ever_departed = (employees.where(F.col("employee_id").isNotNull())
                      .groupBy("employee_id")
                      .agg(F.max(is_departed()).alias("_ever_departed")))

@@ -3,7 +3,7 @@ low-responder flight-risk signal."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffscope import schema as S
@@ -317,19 +317,31 @@ def engagement_before_exit(employees: DataFrame, engagement: DataFrame) -> DataF
     Per leaver and score: the mean over the last answered wave and over all
     earlier answered waves; then, per score, the mean of those over leavers
     with both, and the mean change (last minus earlier).
+
+    Survey rows are summed per (employee, wave) before anything else, so no
+    row-level join happens and a hot id collapses in the partial aggregate;
+    a mean over rows is then the sum of sums over the sum of counts.
     """
     leavers = (employees.where(F.col("employee_id").isNotNull()).groupBy("employee_id")
                .agg(F.max(is_departed()).alias("_left")).where("_left")
                .select("employee_id"))
-    answered = (respondents(engagement).where(F.col("wave_number").isNotNull())
+    answered = respondents(engagement).where(F.col("employee_id").isNotNull()
+                                             & F.col("wave_number").isNotNull())
+    per_wave = (answered.groupBy("employee_id", "wave_number")
+                .agg(*agg.score_sums(["employee_id", "wave_number"]))
                 .join(leavers, "employee_id", "left_semi"))
-    last = answered.groupBy("employee_id").agg(F.max("wave_number").alias("_last"))
-    marked = answered.join(last, "employee_id").withColumn(
-        "_is_last", F.col("wave_number") == F.col("_last"))
+    # At most one row per wave for each employee.
+    last_wave = F.max("wave_number").over(Window.partitionBy("employee_id"))
+    marked = per_wave.withColumn("_is_last", F.col("wave_number") == last_wave)
+
+    def mean(c: str, last: bool):
+        chosen = F.col("_is_last") if last else ~F.col("_is_last")
+        return F.try_divide(F.sum(F.when(chosen, F.col(f"_sum_{c}"))),
+                            F.sum(F.when(chosen, F.col(f"_n_{c}"))))
+
     per_leaver = marked.groupBy("employee_id").agg(
-        *[F.avg(F.when(F.col("_is_last"), F.col(c))).alias(f"{c}__last") for c in S.SCORE_COLUMNS],
-        *[F.avg(F.when(~F.col("_is_last"), F.col(c))).alias(f"{c}__earlier")
-          for c in S.SCORE_COLUMNS])
+        *[mean(c, True).alias(f"{c}__last") for c in S.SCORE_COLUMNS],
+        *[mean(c, False).alias(f"{c}__earlier") for c in S.SCORE_COLUMNS])
     long = per_leaver.select(
         "employee_id",
         F.explode(F.array(*[F.struct(F.lit(c).alias("score"),
