@@ -20,7 +20,7 @@ from staffscope.operators.aggregates import EXIT_FIELDS
 from staffscope.plans.engagement import ENGAGEMENT_TREND_SQL, SURVEY_RESPONSE_RATE_SQL
 from staffscope.plans.exits import EXIT_CHARACTERISTICS_SQL
 from staffscope.session import job_folder
-from staffscope.streaming.keyed_table import read_current, upsert_batch
+from staffscope.streaming.keyed_table import batch_writer, read_current
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -68,12 +68,12 @@ def trend_from_sums(sums: DataFrame) -> DataFrame:
 
 
 def start_engagement_trend(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           once: bool = True):
+                           once: bool = True, compact_every: int = 50):
     """Keep per-wave sums current in ``table``; each batch upserts the waves it touched."""
     sums = engagement_trend_sums(table_stream(spark, source, S.ENGAGEMENT))
     writer = (sums.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: upsert_batch(df, table, batch_id)))
+              .foreachBatch(batch_writer(table, ["wave_number"], compact_every)))
     return _run(writer, once)
 
 
@@ -103,13 +103,13 @@ def response_counts(stream: DataFrame) -> DataFrame:
 
 
 def start_survey_response_rates(spark: SparkSession, source: str, table: str,
-                                checkpoint: str, once: bool = True):
+                                checkpoint: str, once: bool = True, compact_every: int = 50):
     """Keep per-employee answered and flagged counts current in ``table``."""
     _use_rocksdb(spark)
     counts = response_counts(table_stream(spark, source, S.ENGAGEMENT))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: upsert_batch(df, table, batch_id)))
+              .foreachBatch(batch_writer(table, ["employee_id"], compact_every)))
     return _run(writer, once)
 
 
@@ -173,11 +173,12 @@ def exit_counts(stream: DataFrame) -> DataFrame:
 
 
 def start_exit_characteristics(spark: SparkSession, source: str, table: str,
-                               checkpoint: str, once: bool = True):
+                               checkpoint: str, once: bool = True, compact_every: int = 50):
+    """Keep exit field counts current in ``table``."""
     counts = exit_counts(table_stream(spark, source, S.ATTRITION_LOG))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: upsert_batch(df, table, batch_id)))
+              .foreachBatch(batch_writer(table, ["field", "value"], compact_every)))
     return _run(writer, once)
 
 

@@ -3,15 +3,25 @@
 Each micro-batch appends the rows it updated to ``<path>/batch_id=<n>``;
 a key's current row is the one from the greatest batch. A replayed batch
 (after a failure) overwrites its own partition, so replays are idempotent,
-and no batch ever rewrites rows of another batch. ``compact`` folds the log
-into one snapshot partition when it grows long.
+and no batch ever rewrites rows of another batch.
+
+Every few batches the current rows are folded into a snapshot
+``<path>/_snapshots/version=<n>`` covering batches up to ``n``; readers take
+the newest complete snapshot and only the batches after it, so a read costs
+one snapshot plus a few batches however long the stream has run.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffscope.sources.sinks import complete_versions
+
+SNAPSHOTS = "_snapshots"
+
 
 def upsert_batch(updated: DataFrame, path: str, batch_id: int) -> None:
     """Record the rows a micro-batch updated, replacing a replay of the same batch."""
@@ -21,16 +31,43 @@ def upsert_batch(updated: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current row of every key: the row from its latest batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return (log.groupBy(*keys).agg(latest.alias("r"))
+    return (rows.groupBy(*keys).agg(latest.alias("r"))
             .select(*keys, *[F.col(f"r.{c}").alias(c) for c in values]))
 
 
-def compact(spark: SparkSession, path: str, keys: list[str], target: str) -> str:
-    """Write the current rows as one snapshot table at ``target``."""
-    read_current(spark, path, keys).write.mode("overwrite").parquet(target)
+def read_current(spark: SparkSession, path: str, keys: list[str],
+                 upto: int | None = None) -> DataFrame:
+    """The current row of every key: the row from its latest batch.
+
+    With ``upto`` only batches up to that id are considered.
+    """
+    log = spark.read.parquet(path)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    snapshots = [v for v in complete_versions(spark, os.path.join(path, SNAPSHOTS))
+                 if upto is None or v[0] <= upto]
+    if snapshots:
+        covered, snapshot_path = snapshots[-1]
+        snapshot = (spark.read.parquet(snapshot_path)
+                    .withColumn("batch_id", F.lit(covered).cast("long")))
+        log = snapshot.unionByName(log.where(F.col("batch_id") > covered))
+    return _latest(log, keys)
+
+
+def compact(spark: SparkSession, path: str, keys: list[str], upto: int) -> str:
+    """Fold batches up to ``upto`` into a snapshot; returns its folder."""
+    target = os.path.join(path, SNAPSHOTS, f"version={upto:012d}")
+    read_current(spark, path, keys, upto).write.mode("overwrite").parquet(target)
     return target
+
+
+def batch_writer(path: str, keys: list[str], compact_every: int = 50):
+    """A foreachBatch function: upsert the batch, compact every ``compact_every``."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        upsert_batch(df, path, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(df.sparkSession, path, keys, batch_id)
+    return write

@@ -59,12 +59,14 @@ def test_response_rates_survive_restart(spark, sf_small, folders):
                         "engagement", 4)
     for f in files[:2]:
         _land(f)
+    # Compacting after every batch makes the second run read snapshot + batches.
     jobs.start_survey_response_rates(spark, folders["source"], folders["table"],
-                                     folders["checkpoint"])
+                                     folders["checkpoint"], compact_every=1)
     for f in files[2:]:
         _land(f)
     jobs.start_survey_response_rates(spark, folders["source"], folders["table"],
-                                     folders["checkpoint"])
+                                     folders["checkpoint"], compact_every=1)
+    assert os.path.isdir(os.path.join(folders["table"], "_snapshots"))
     got = jobs.survey_response_rates_table(spark, folders["table"])
     want = survey_response_rate(read_table(spark, sf_small, "engagement"))
     assert_same_rows(got.collect(), [tuple(r) for r in want.collect()])
@@ -98,3 +100,18 @@ def test_exit_characteristics_survive_restart(spark, sf_small, folders):
     got = jobs.read_current(spark, folders["table"], ["field", "value"])
     want = exit_characteristics(read_table(spark, sf_small, "attrition_log"))
     assert_same_rows(got.collect(), [tuple(r) for r in want.collect()])
+
+
+def test_keyed_table_snapshot_and_replay(spark, scratch_dir):
+    from staffscope.streaming.keyed_table import compact, read_current, upsert_batch
+    path = os.path.join(scratch_dir, "keyed")
+    schema = "k long, v long"
+    upsert_batch(spark.createDataFrame([(1, 10), (2, 20)], schema), path, 0)
+    upsert_batch(spark.createDataFrame([(2, 21), (3, 30)], schema), path, 1)
+    compact(spark, path, ["k"], 1)
+    upsert_batch(spark.createDataFrame([(3, 31)], schema), path, 2)
+    upsert_batch(spark.createDataFrame([(3, 31)], schema), path, 2)      # replayed batch
+    got = sorted(tuple(r) for r in read_current(spark, path, ["k"]).collect())
+    assert got == [(1, 10), (2, 21), (3, 31)]
+    before = sorted(tuple(r) for r in read_current(spark, path, ["k"], upto=1).collect())
+    assert before == [(1, 10), (2, 21), (3, 30)]
