@@ -50,3 +50,25 @@ def test_scans_read_only_the_columns_they_need(spark, sf_small):
     df = attrition.run_attrition_by_department(spark, sf_small)
     plan = _plan(df)
     assert "ReadSchema: struct<department:string,status:string>" in plan
+
+
+def test_engagement_profiles_recover_separated_groups(spark):
+    """Made-up surveys from four distinct score profiles are put back together."""
+    import random
+
+    from tests.rows import employee, frame, survey
+
+    rng = random.Random(4)
+    centres = [(1.5,) * 8, (4.5,) * 8, (1.5,) * 4 + (4.5,) * 4, (4.5,) * 4 + (1.5,) * 4]
+    rows = []
+    for i in range(400):
+        scores = tuple(min(5.0, max(1.0, c + rng.gauss(0, 0.2))) for c in centres[i % 4])
+        if i % 50 == 0:
+            scores = (None,) + scores[1:]          # a missing score is imputed
+        rows.append(survey(10_000 + i, 1, True, scores, response_id=i))
+    answered = frame(spark, "engagement", rows)
+    employees = frame(spark, "employees", [employee(10_000 + i) for i in range(400)])
+    out = engagement_profiles(answered, employees, k=4).collect()
+    assert sorted(r.n_responses for r in out) == [100, 100, 100, 100]
+    centres_found = {(round(r.manager_effectiveness, 1), round(r.wellbeing, 1)) for r in out}
+    assert centres_found == {(1.5, 1.5), (4.5, 4.5), (1.5, 4.5), (4.5, 1.5)}
