@@ -1,49 +1,53 @@
 """CSV files on storage as (file_name, line_no, line) rows.
 
 A drop folder holds ``employees.csv``, ``attrition_log.csv``,
-``engagement.csv`` and ``performance.csv`` (any subset). Each file is read
-as text in parallel splits; ``zipWithIndex`` numbers its lines in file
-order with one counting pass, so line 1 is the header however the file is
-split. The rows then go through the same parser as lines stored in a table.
+``engagement.csv`` and ``performance.csv`` (any subset). Files are read with
+the text source, split by byte ranges across tasks. Line numbers come from
+the plan itself, without Python: within one split, lines keep their order
+and ``monotonically_increasing_id`` counts them; a small table with one row
+per split supplies how many lines the earlier splits of the same file hold.
+The rows then go through the same parser as lines stored in a table.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from staffscope import schema as S
-
-LINE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType(), False),
-    T.StructField("line_no", T.LongType(), False),
-    T.StructField("line", T.StringType(), False),
-])
-
-
-def list_csv_files(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    """(full path, '<drop>/<file>') of every ``*.csv`` file directly in ``folder``."""
+def csv_paths(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the ``*.csv`` files directly in ``folder``."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    drop = root.getName()
-    return sorted((st.getPath().toString(), f"{drop}/{st.getPath().getName()}")
-                  for st in fs.listStatus(root)
+    return sorted(st.getPath().toString() for st in fs.listStatus(root)
                   if st.isFile() and st.getPath().getName().endswith(".csv"))
 
 
 def read_csv_lines(spark: SparkSession, folders: list[str] | str) -> DataFrame:
-    """Lines of every CSV file in the drop folders, numbered from 1 per file."""
+    """Lines of every CSV file in the drop folders, numbered from 1 per file.
+
+    ``file_name`` is '<drop folder>/<file>'. The text reader drops a
+    byte-order mark at the start of a file.
+    """
     folders = [folders] if isinstance(folders, str) else list(folders)
-    sc = spark.sparkContext
-    frames = []
-    for folder in folders:
-        for path, name in list_csv_files(spark, folder):
-            numbered = (sc.textFile(path).zipWithIndex()
-                        .map(lambda pair, name=name: (name, pair[1] + 1, pair[0])))
-            frames.append(spark.createDataFrame(numbered, LINE_SCHEMA))
-    if not frames:
-        return spark.createDataFrame([], S.SCHEMAS[S.RAW_CSV_LINES])
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    paths = [p for folder in folders for p in csv_paths(spark, folder)]
+    if not paths:
+        return spark.createDataFrame([], "file_name string, line_no bigint, line string")
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"))
+    # One row per split; at most one per block of input.
+    splits = lines.groupBy("_path", "_split").agg(
+        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = (Window.partitionBy("_path").orderBy("_split")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    numbered = lines.join(offsets.select("_path", "_split", "_first", "_before"),
+                          ["_path", "_split"])
+    return numbered.select(
+        F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
+        (F.col("_before") + (F.col("_seq") - F.col("_first")) + 1).alias("line_no"),
+        "line")

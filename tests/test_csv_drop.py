@@ -160,3 +160,20 @@ def test_csv_folder_round_trip_and_reports(spark, sf_small, tmp_path):
     ingest_csv_folders(spark, sorted(folders), target)
     report = run_attrition_by_department(spark, target).collect()
     assert report and all(0 <= r.attrition_pct <= 100 for r in report)
+
+
+def test_line_numbers_hold_when_a_file_spans_many_tasks(spark, tmp_path):
+    from staffscope.sources.csv_files import read_csv_lines
+    folder = tmp_path / "d1"
+    folder.mkdir()
+    lines = ["employee_id,full_name"] + [f"{i},{'x' * (i % 37)}" for i in range(5000)]
+    (folder / "employees.csv").write_text("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_csv_lines(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    got = {r.line_no: r.line for r in rows}
+    assert got == {i + 1: line for i, line in enumerate(lines)}
+    assert {r.file_name for r in rows} == {"d1/employees.csv"}
