@@ -38,13 +38,10 @@ def skew_safe_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left
     """
     hot = [r[0] for r in hot_keys(big, key, share).collect()]
     values = [v for v in hot if v is not None]
-    null_hot = null_safe and any(v is None for v in hot)
-
-    def is_hot(df: DataFrame):
-        cond = F.col(key).isin(values) if values else F.lit(False)
-        if null_hot:
-            cond = cond | F.col(key).isNull()
-        return F.coalesce(cond, F.lit(False))
+    is_hot = F.col(key).isin(values) if values else F.lit(False)
+    if null_safe and any(v is None for v in hot):
+        is_hot = is_hot | F.col(key).isNull()
+    is_hot = F.coalesce(is_hot, F.lit(False))
 
     def join(rows: DataFrame, right: DataFrame) -> DataFrame:
         r = right.withColumnRenamed(key, "_lookup_key")
@@ -55,9 +52,9 @@ def skew_safe_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left
 
     if not hot:
         return join(big, lookup)
-    hot_rows = big.where(is_hot(big))
-    cold_rows = big.where(~is_hot(big))
-    hot_lookup = F.broadcast(lookup.where(is_hot(lookup)))
+    hot_rows = big.where(is_hot)
+    cold_rows = big.where(~is_hot)
+    hot_lookup = F.broadcast(lookup.where(is_hot))
     return join(hot_rows, hot_lookup).unionByName(join(cold_rows, lookup))
 
 
