@@ -360,18 +360,26 @@ def run_engagement_before_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement_before_exit(_emp(spark, data_dir), _eng(spark, data_dir))
 
 
-ENGAGEMENT_BEFORE_EXIT_SQL = "WITH l AS (SELECT employee_id FROM employees WHERE employee_id IS NOT NULL " \
-    "GROUP BY employee_id HAVING bool_or(COALESCE(status = 'departed', false))), " \
-    "a AS (SELECT g.* FROM engagement g WHERE g.response_flag AND g.wave_number IS NOT NULL " \
-    "AND g.employee_id IN (SELECT employee_id FROM l)), " \
-    "w AS (SELECT a.*, a.wave_number = max(a.wave_number) OVER (PARTITION BY a.employee_id) AS is_last " \
-    "FROM a), " \
-    "p AS (UNPIVOT (SELECT employee_id, " + ", ".join(
-        f"avg({c}) FILTER (WHERE is_last) AS {c}__last, "
-        f"avg({c}) FILTER (WHERE NOT is_last) AS {c}__earlier" for c in S.SCORE_COLUMNS) + \
-    " FROM w GROUP BY employee_id) ON " + ", ".join(
-        f"({c}__last, {c}__earlier) AS {c}" for c in S.SCORE_COLUMNS) + \
-    " INTO NAME score VALUE last, earlier) " \
-    "SELECT score, count(*)::BIGINT AS n_leavers, avg(last) AS mean_last, " \
-    "avg(earlier) AS mean_earlier, avg(last - earlier) AS mean_change FROM p " \
-    "WHERE last IS NOT NULL AND earlier IS NOT NULL GROUP BY score"
+_LAST_AND_EARLIER = ",\n       ".join(
+    f"avg({c}) FILTER (WHERE is_last) AS {c}__last, "
+    f"avg({c}) FILTER (WHERE NOT is_last) AS {c}__earlier" for c in S.SCORE_COLUMNS)
+_SCORE_PAIRS = ", ".join(f"({c}__last, {c}__earlier) AS {c}" for c in S.SCORE_COLUMNS)
+
+ENGAGEMENT_BEFORE_EXIT_SQL = f"""
+WITH l AS (SELECT employee_id FROM employees WHERE employee_id IS NOT NULL
+           GROUP BY employee_id HAVING bool_or(COALESCE(status = 'departed', false))),
+a AS (SELECT g.* FROM engagement g
+      WHERE g.response_flag AND g.wave_number IS NOT NULL
+        AND g.employee_id IN (SELECT employee_id FROM l)),
+w AS (SELECT a.*, a.wave_number = max(a.wave_number) OVER (PARTITION BY a.employee_id)
+               AS is_last
+      FROM a),
+p AS (UNPIVOT (SELECT employee_id,
+       {_LAST_AND_EARLIER}
+       FROM w GROUP BY employee_id)
+      ON {_SCORE_PAIRS}
+      INTO NAME score VALUE last, earlier)
+SELECT score, count(*)::BIGINT AS n_leavers, avg(last) AS mean_last,
+       avg(earlier) AS mean_earlier, avg(last - earlier) AS mean_change
+FROM p WHERE last IS NOT NULL AND earlier IS NOT NULL GROUP BY score
+"""

@@ -68,9 +68,11 @@ def trend_from_sums(sums: DataFrame) -> DataFrame:
 
 
 def start_engagement_trend(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           once: bool = True, compact_every: int = 50):
+                           once: bool = True, compact_every: int = 50,
+                           max_files_per_trigger: int | None = None):
     """Keep per-wave sums current in ``table``; each batch upserts the waves it touched."""
-    sums = engagement_trend_sums(table_stream(spark, source, S.ENGAGEMENT))
+    stream = table_stream(spark, source, S.ENGAGEMENT, max_files_per_trigger)
+    sums = engagement_trend_sums(stream)
     writer = (sums.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(table, ["wave_number"], compact_every)))
@@ -103,10 +105,12 @@ def response_counts(stream: DataFrame) -> DataFrame:
 
 
 def start_survey_response_rates(spark: SparkSession, source: str, table: str,
-                                checkpoint: str, once: bool = True, compact_every: int = 50):
+                                checkpoint: str, once: bool = True, compact_every: int = 50,
+                                max_files_per_trigger: int | None = None):
     """Keep per-employee answered and flagged counts current in ``table``."""
     _use_rocksdb(spark)
-    counts = response_counts(table_stream(spark, source, S.ENGAGEMENT))
+    stream = table_stream(spark, source, S.ENGAGEMENT, max_files_per_trigger)
+    counts = response_counts(stream)
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(table, ["employee_id"], compact_every)))
@@ -133,7 +137,8 @@ def run_stream_survey_response_rates(spark: SparkSession, data_dir: str) -> Data
 # --- exactly-once survey rows ----------------------------------------------------------
 
 def start_dedupe_survey_responses(spark: SparkSession, source: str, table: str,
-                                  checkpoint: str, once: bool = True):
+                                  checkpoint: str, once: bool = True,
+                                  max_files_per_trigger: int | None = None):
     """Append each response_id once to ``table``.
 
     The state store remembers every response_id seen (no watermark, so a
@@ -141,7 +146,8 @@ def start_dedupe_survey_responses(spark: SparkSession, source: str, table: str,
     make the appends exactly-once across restarts.
     """
     _use_rocksdb(spark)
-    rows = table_stream(spark, source, S.ENGAGEMENT).dropDuplicates(["response_id"])
+    rows = (table_stream(spark, source, S.ENGAGEMENT, max_files_per_trigger)
+            .dropDuplicates(["response_id"]))
     writer = (rows.writeStream.outputMode("append").format("parquet")
               .option("path", table).option("checkpointLocation", checkpoint))
     return _run(writer, once)
@@ -173,9 +179,11 @@ def exit_counts(stream: DataFrame) -> DataFrame:
 
 
 def start_exit_characteristics(spark: SparkSession, source: str, table: str,
-                               checkpoint: str, once: bool = True, compact_every: int = 50):
+                               checkpoint: str, once: bool = True, compact_every: int = 50,
+                               max_files_per_trigger: int | None = None):
     """Keep exit field counts current in ``table``."""
-    counts = exit_counts(table_stream(spark, source, S.ATTRITION_LOG))
+    stream = table_stream(spark, source, S.ATTRITION_LOG, max_files_per_trigger)
+    counts = exit_counts(stream)
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(table, ["field", "value"], compact_every)))
