@@ -13,9 +13,11 @@ from staffscope.sources.tables import load_hr_tables
 
 def test_risk_model_ranks_held_out_leavers_above_chance(spark, sf_small):
     t = load_hr_tables(spark, sf_small)
-    scored = score_attrition_risk(enrich_employees(t.employees, t.engagement, t.performance))
+    enriched = enrich_employees(t.employees, t.engagement, t.performance)
+    scored = score_attrition_risk(enriched, holdout_folds=5)
     scored.cache()
     assert scored.count() == t.employees.count()
+    assert 0 < scored.where(~scored.in_training).count() < scored.count()
     assert scored.where("risk_score < 0 OR risk_score > 1").count() == 0
     assert held_out_auc(scored) > 0.6
     scored.unpersist()
