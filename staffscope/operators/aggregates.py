@@ -33,6 +33,18 @@ def rank_positions(df: DataFrame, *order: Column, name: str = "position") -> Dat
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def order_by_metric(df: DataFrame, metric: str, key: str,
+                    ascending: bool = False) -> DataFrame:
+    """Groups ordered by a rate or count (missing last), then by key for ties."""
+    m = F.col(metric)
+    return df.orderBy(m.asc_nulls_last() if ascending else m.desc_nulls_last(), F.col(key))
+
+
+def order_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Groups ordered by their key (role level, wave)."""
+    return df.orderBy(F.col(key).asc_nulls_last())
+
+
 def attrition_rate(employees: DataFrame, *keys: str) -> DataFrame:
     """Attrition per non-null group: n_employees, n_departed, attrition_pct.
 
@@ -141,11 +153,9 @@ def score_means(scores: list[str] | None = None) -> list[Column]:
 
 def engagement_trend(engagement: DataFrame) -> DataFrame:
     """Mean of each score per wave over answered surveys, in wave order."""
-    return (engagement.where(is_true("response_flag")
-                             & F.col("wave_number").isNotNull())
-            .groupBy("wave_number")
-            .agg(*score_means())
-            .orderBy("wave_number"))
+    means = (engagement.where(is_true("response_flag") & F.col("wave_number").isNotNull())
+             .groupBy("wave_number").agg(*score_means()))
+    return order_by_key(means, "wave_number")
 
 
 def score_sums(keys: list[str]) -> list[Column]:

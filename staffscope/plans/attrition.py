@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.operators.aggregates import (
-    attrition_rate, attrition_with_baseline, overall_attrition, overall_attrition_rate,
-    rank_positions, segment_rate,
+    attrition_rate, attrition_with_baseline, order_by_key, overall_attrition,
+    overall_attrition_rate, rank_positions, segment_rate,
 )
 from staffscope.operators.joins import align_to_domain
 from staffscope.operators.stats import wilson_bounds
@@ -95,8 +95,8 @@ def attrition_by_role_level(employees: DataFrame,
                             department: str = "Risk & Compliance") -> DataFrame:
     """One department's attrition by role level, in level order."""
     dept = employees.where(F.col("department") == F.lit(department))
-    return (attrition_rate(dept, "role_level").select("role_level", *RATE_COLUMNS)
-            .orderBy("role_level"))
+    return order_by_key(attrition_rate(dept, "role_level").select("role_level", *RATE_COLUMNS),
+                        "role_level")
 
 
 def run_attrition_by_role_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,20 @@ def build_enriched_employees(tables: HrTables, path: str, threshold: float = 0.5
     return tables.employees.sparkSession.read.parquet(path)
 
 
+def load_workforce(spark: SparkSession, data_dir: str, store_path: str | None = None,
+                   threshold: float = 0.5) -> HrTables:
+    """The four tables, with employees replaced by the stored enriched table.
+
+    The enriched table (response rate, low-responder flag, latest rating) is
+    written once below ``store_path`` and read back, so every report built on
+    the result reuses it instead of recomputing the enrichment.
+    """
+    tables = load_hr_tables(spark, data_dir)
+    path = store_path or os.path.join(job_folder(spark, "workforce"), "employees")
+    enriched = build_enriched_employees(tables, path, threshold)
+    return HrTables(enriched, tables.attrition_log, tables.engagement, tables.performance)
+
+
 def run_build_enriched_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store employees with response rate, low-responder flag and latest rating."""
     return build_enriched_employees(load_hr_tables(spark, data_dir),

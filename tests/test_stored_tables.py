@@ -118,3 +118,12 @@ def test_enriched_store_resumes_from_storage(spark, tmp_path):
                           frame(spark, "performance", []))
     rates = {r.employee_id: r.survey_response_rate for r in state.enriched.collect()}
     assert rates == {1: 0.5, 2: None}
+
+
+def test_load_workforce_reuses_a_stored_enrichment(spark, sf_small, tmp_path):
+    from staffscope.plans.reports import load_workforce
+    wf = load_workforce(spark, sf_small, str(tmp_path / "employees"))
+    assert wf.employees.columns[-3:] == ["survey_response_rate", "low_responder",
+                                         "performance_rating"]
+    assert wf.employees.count() == load_hr_tables(spark, sf_small).employees.count()
+    assert "FileScan parquet" in wf.employees._jdf.queryExecution().executedPlan().toString()
