@@ -91,9 +91,11 @@ def fisher_exact_udf(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) ->
 def kaplan_meier(df: DataFrame, group: str, time: str = "tenure_months") -> DataFrame:
     """Kaplan-Meier retention per group over ``time``; departed rows are events.
 
-    Rows are first counted per (group, time); the running sums and the
-    running product of (1 - events / at risk) are windows over those counts,
-    one distinct time per row.
+    Rows are first counted per (group, time); the running sums are windows
+    over those counts, one distinct time per row. The running product of
+    (1 - events / at risk) is the exponential of a running sum of
+    ``log1p(-events / at risk)``; once every row at risk has left, the
+    survival is 0 from then on.
     """
     per_t = (df.where(F.col(group).isNotNull() & F.col(time).isNotNull())
              .groupBy(group, time)
@@ -103,11 +105,13 @@ def kaplan_meier(df: DataFrame, group: str, time: str = "tenure_months") -> Data
                 .rowsBetween(Window.unboundedPreceding, 0))
     with_risk = per_t.withColumn("n_at_risk", F.sum("_rows").over(from_top))
     events = with_risk.where(F.col("n_events") > 0).withColumn(
-        "_factor", 1 - F.col("n_events") / F.col("n_at_risk"))
+        "_all_left", F.col("n_events") == F.col("n_at_risk"))
     upto = (Window.partitionBy(group).orderBy(time)
             .rowsBetween(Window.unboundedPreceding, 0))
-    factors = F.collect_list("_factor").over(upto)
-    survival = F.aggregate(factors, F.lit(1.0), lambda acc, x: acc * x)
+    log_factor = F.when(F.col("_all_left"), F.lit(0.0)).otherwise(
+        F.log1p(-F.col("n_events") / F.col("n_at_risk")))
+    ended = F.max(F.col("_all_left").cast("int")).over(upto) == 1
+    survival = F.when(ended, F.lit(0.0)).otherwise(F.exp(F.sum(log_factor).over(upto)))
     return events.select(group, time, F.col("n_at_risk").cast("long").alias("n_at_risk"),
                          F.col("n_events").cast("long").alias("n_events"),
                          survival.alias("survival"))

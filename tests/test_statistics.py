@@ -228,3 +228,13 @@ def test_round_metric_rounds_halves_to_even(spark):
     df = spark.createDataFrame([(6.25, 0.1255), (6.35, 1.0005), (None, None)], "a double, b double")
     got = [tuple(r) for r in df.select(round_metric("a", 1), round_metric("b", 3)).collect()]
     assert got == [(6.2, 0.126), (6.4, 1.0), (None, None)]
+
+
+def test_kaplan_meier_reaches_zero_when_everyone_left(spark):
+    rows = [employee(1, cohort="Origin", tenure=3, status="departed"),
+            employee(2, cohort="Origin", tenure=5, status="departed"),
+            employee(3, cohort="Origin", tenure=5, status="departed"),
+            employee(4, cohort="Origin", tenure=2, status="active")]
+    got = {r.tenure_months: (r.n_at_risk, r.n_events, r.survival)
+           for r in kaplan_meier(frame(spark, "employees", rows), "legacy_entity_code").collect()}
+    assert got == {3: (3, 1, 2 / 3), 5: (2, 2, 0.0)}
