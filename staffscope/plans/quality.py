@@ -125,3 +125,17 @@ FROM d LEFT JOIN nl ON d.department = nl.department
 def run_hr_data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapes, null counts and the departure reconciliation as one long table."""
     return q.data_quality_report(_tables(spark, data_dir))
+
+
+HR_DATA_QUALITY_REPORT_SQL = f"""
+WITH shapes AS ({TABLE_SHAPES_SQL}),
+nulls AS ({NULL_PROFILE_SQL}),
+rec AS ({RECONCILE_DEPARTURES_SQL})
+SELECT 'rows' AS "check", table_name, NULL::VARCHAR AS column_name, n_rows::DOUBLE AS value
+FROM shapes
+UNION ALL SELECT 'columns', table_name, NULL, n_columns::DOUBLE FROM shapes
+UNION ALL SELECT 'nulls', table_name, column_name, n_null::DOUBLE FROM nulls
+UNION ALL SELECT 'departed', 'employees', NULL, n_departed::DOUBLE FROM rec
+UNION ALL SELECT 'log_rows', 'attrition_log', NULL, n_log_rows::DOUBLE FROM rec
+UNION ALL SELECT 'matched_share', 'employees', NULL, matched_share FROM rec
+"""

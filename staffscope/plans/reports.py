@@ -58,6 +58,20 @@ def run_build_enriched_employees(spark: SparkSession, data_dir: str) -> DataFram
                                                  "employees"))
 
 
+BUILD_ENRICHED_EMPLOYEES_SQL = """
+WITH r AS (SELECT employee_id, avg(response_flag::INTEGER)::DOUBLE AS rate
+           FROM engagement WHERE employee_id IS NOT NULL GROUP BY employee_id),
+lr AS (SELECT employee_id, performance_rating FROM (
+         SELECT *, row_number() OVER (PARTITION BY employee_id
+           ORDER BY review_date IS NULL DESC, review_date DESC, review_seq DESC) AS rn
+         FROM performance WHERE employee_id IS NOT NULL) WHERE rn = 1)
+SELECT e.*, r.rate AS survey_response_rate, COALESCE(r.rate < 0.5, false) AS low_responder,
+       lr.performance_rating
+FROM employees e LEFT JOIN r ON e.employee_id = r.employee_id
+LEFT JOIN lr ON e.employee_id = lr.employee_id
+"""
+
+
 # --- scoping ------------------------------------------------------------------
 
 def scoped_row_counts(scoped: HrTables) -> DataFrame:

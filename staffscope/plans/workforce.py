@@ -212,6 +212,17 @@ def run_kpi_display(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_display(run_kpi_summary(spark, data_dir))
 
 
+KPI_DISPLAY_SQL = f"""
+WITH k AS ({KPI_SUMMARY_SQL})
+SELECT format('{{:,}}', active_headcount) AS active_headcount_text,
+       COALESCE(printf('%.1f', attrition_pct), 'nan') || '%' AS attrition_text,
+       COALESCE(printf('%.1f', avg_tenure_years), 'nan') || ' yrs' AS tenure_text,
+       COALESCE(printf('%.0f', regrettable_pct), 'nan') || '% of leavers' AS regrettable_text,
+       COALESCE(printf('%.2f', avg_compa_ratio), 'nan') AS compa_text
+FROM k
+"""
+
+
 def kpi_by_department(employees: DataFrame, attrition_log: DataFrame) -> DataFrame:
     """The headline figures of every department, as if each were selected alone.
 
