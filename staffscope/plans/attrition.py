@@ -91,6 +91,21 @@ def run_attrition_by_role_level_firmwide(spark: SparkSession, data_dir: str) ->
     return attrition_ranked(_employees(spark, data_dir), "role_level").orderBy("position")
 
 
+def _ranked_sql(key: str) -> str:
+    return f"""
+SELECT {key}, count(*)::BIGINT AS n_employees,
+       count_if(status = 'departed')::BIGINT AS n_departed,
+       (100 * count_if(status = 'departed') / count(*))::DOUBLE AS attrition_pct,
+       (row_number() OVER (ORDER BY 100 * count_if(status = 'departed') / count(*) DESC,
+                                    {key}))::INTEGER AS position
+FROM employees WHERE {key} IS NOT NULL GROUP BY {key}
+"""
+
+
+ATTRITION_RANKED_BY_DEPARTMENT_SQL = _ranked_sql("department")
+ATTRITION_BY_ROLE_LEVEL_FIRMWIDE_SQL = _ranked_sql("role_level")
+
+
 def attrition_by_role_level(employees: DataFrame,
                             department: str = "Risk & Compliance") -> DataFrame:
     """One department's attrition by role level, in level order."""

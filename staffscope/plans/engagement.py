@@ -106,6 +106,24 @@ def run_engagement_trend_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement_trend_long(agg.engagement_trend(_eng(spark, data_dir)))
 
 
+# Readable labels of the score columns, as the trend chart shows them.
+ENGAGEMENT_TREND_LONG_SQL = f"""
+WITH t AS ({ENGAGEMENT_TREND_SQL}),
+l AS (SELECT * FROM (VALUES ('manager_effectiveness', 'Manager Effectiveness'),
+                           ('psychological_safety', 'Psychological Safety'),
+                           ('recognition', 'Recognition'),
+                           ('career_development', 'Career Development'),
+                           ('senior_leadership_trust', 'Senior Leadership Trust'),
+                           ('purpose_meaning', 'Purpose Meaning'),
+                           ('wellbeing', 'Wellbeing'),
+                           ('confidence_in_role_future', 'Confidence In Role Future'))
+      AS v(score, score_label))
+SELECT u.wave_number, u.score, l.score_label, u.mean_score
+FROM (UNPIVOT t ON {SCORES} INTO NAME score VALUE mean_score) u JOIN l ON u.score = l.score
+WHERE u.mean_score IS NOT NULL
+"""
+
+
 def run_engagement_trend_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score means per department and wave over answered surveys."""
     answered = respondents(_eng(spark, data_dir))

@@ -78,6 +78,48 @@ def run_takeaways(spark: SparkSession, data_dir: str) -> DataFrame:
     return takeaways(flagged)
 
 
+TAKEAWAYS_SQL = """
+WITH r AS (SELECT employee_id, avg(response_flag::INTEGER)::DOUBLE AS rate
+           FROM engagement WHERE employee_id IS NOT NULL GROUP BY employee_id),
+f AS (SELECT e.*, COALESCE(r.rate < 0.5, false) AS low
+      FROM employees e LEFT JOIN r ON e.employee_id = r.employee_id),
+w AS (SELECT
+  (100 * count_if(legacy_entity_code = 'Entity_B' AND status = 'departed')
+   / NULLIF(count_if(legacy_entity_code = 'Entity_B'), 0))::DOUBLE AS cohort_pct,
+  (100 * count_if(legacy_entity_code = 'Origin' AND status = 'departed')
+   / NULLIF(count_if(legacy_entity_code = 'Origin'), 0))::DOUBLE AS baseline_pct,
+  (100 * count_if(department = 'Risk & Compliance' AND role_level = 4 AND status = 'departed')
+   / NULLIF(count_if(department = 'Risk & Compliance' AND role_level = 4), 0))::DOUBLE
+    AS level_pct,
+  (100 * count_if(department = 'Risk & Compliance' AND status = 'departed')
+   / NULLIF(count_if(department = 'Risk & Compliance'), 0))::DOUBLE AS department_pct,
+  count_if(department = 'Risk & Compliance' AND role_level = 4)::DOUBLE AS n_at_level,
+  (100 * count_if(low AND status = 'departed') / NULLIF(count_if(low), 0))::DOUBLE AS low_pct,
+  (100 * count_if(NOT low AND status = 'departed') / NULLIF(count_if(NOT low), 0))::DOUBLE
+    AS regular_pct,
+  avg(compa_ratio) FILTER (WHERE hipo_flag) AS hipo_avg,
+  avg(compa_ratio) FILTER (WHERE NOT hipo_flag) AS others_avg
+  FROM f),
+v AS (SELECT *, low_pct / NULLIF(regular_pct, 0) AS ratio FROM w)
+SELECT finding, metric, value,
+       CASE WHEN value IS NULL THEN 'nan'
+            WHEN fmt = 'int' THEN printf('%d', value::BIGINT)
+            ELSE printf(fmt, value) || unit END AS display
+FROM (
+  SELECT 'cohort' AS finding, 'cohort_pct' AS metric, cohort_pct AS value, '%.0f' AS fmt,
+         '%' AS unit FROM v
+  UNION ALL SELECT 'cohort', 'baseline_pct', baseline_pct, '%.0f', '%' FROM v
+  UNION ALL SELECT 'hotspot', 'level_pct', level_pct, '%.0f', '%' FROM v
+  UNION ALL SELECT 'hotspot', 'department_pct', department_pct, '%.0f', '%' FROM v
+  UNION ALL SELECT 'hotspot', 'n_at_level', n_at_level, 'int', '' FROM v
+  UNION ALL SELECT 'responders', 'low_pct', low_pct, '%.1f', '%' FROM v
+  UNION ALL SELECT 'responders', 'regular_pct', regular_pct, '%.1f', '%' FROM v
+  UNION ALL SELECT 'responders', 'ratio', ratio, '%.1f', 'x' FROM v
+  UNION ALL SELECT 'pay', 'hipo_avg', hipo_avg, '%.2f', '' FROM v
+  UNION ALL SELECT 'pay', 'others_avg', others_avg, '%.2f', '' FROM v)
+"""
+
+
 # --- significance ----------------------------------------------------------
 
 def cohort_rate_difference_test(employees: DataFrame, cohort: str = "Entity_B",
