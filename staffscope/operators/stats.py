@@ -1,8 +1,9 @@
 """Statistics over attrition counts: intervals, tests, survival, bootstrap.
 
-The counting is done by Spark aggregates; the few formulas that need special
-functions (normal tail, log-gamma, random draws) run as Arrow-batched
-pandas UDFs over the handful of aggregated rows.
+The counting is done by Spark aggregates. Special functions (the normal
+tail, log-gamma) are static methods of commons-math, which ships with Spark,
+called in the JVM; only the bootstrap's random draws run in pandas, spread
+over tasks by replicate.
 """
 
 from __future__ import annotations
@@ -31,10 +32,25 @@ def wilson_bounds(d: Column, n: Column, z: float = Z_95) -> tuple[Column, Column
     return (100 * (centre - half) / denom, 100 * (centre + half) / denom)
 
 
-@F.pandas_udf(T.DoubleType())
-def normal_two_sided_p(z: pd.Series) -> pd.Series:
-    """2 * (1 - Phi(|z|)) = erfc(|z| / sqrt(2))."""
-    return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2.0)) if pd.notna(v) else np.nan)
+def _reflect_double(cls: str, method: str, *args: Column) -> Column:
+    """A static double-valued Java method, called in the JVM for each row."""
+    return F.reflect(F.lit(cls), F.lit(method), *args).cast("double")
+
+
+def normal_two_sided_p(z: Column) -> Column:
+    """2 * (1 - Phi(|z|)) = erfc(|z| / sqrt(2)), from commons-math on Spark's classpath."""
+    return _reflect_double("org.apache.commons.math3.special.Erf", "erfc",
+                           F.abs(z).cast("double") / F.lit(math.sqrt(2.0)))
+
+
+def log_gamma(x: Column) -> Column:
+    return _reflect_double("org.apache.commons.math3.special.Gamma", "logGamma",
+                           x.cast("double"))
+
+
+def log_choose(n: Column, k: Column) -> Column:
+    """log of the binomial coefficient n over k."""
+    return log_gamma(n + 1) - log_gamma(k + 1) - log_gamma(n - k + 1)
 
 
 def two_proportion_z_test(n1: Column, d1: Column, n0: Column, d0: Column) -> list[Column]:
@@ -52,40 +68,43 @@ def two_proportion_z_test(n1: Column, d1: Column, n0: Column, d0: Column) -> lis
             F.when(z.isNotNull(), normal_two_sided_p(z)).alias("p_value")]
 
 
-def _log_choose(n: float, k: np.ndarray) -> np.ndarray:
-    lg = np.vectorize(math.lgamma, otypes=[float])
-    return math.lgamma(n + 1) - lg(k + 1) - lg(n - k + 1)
-
-
-def fisher_exact_p(a: int, b: int, c: int, d: int, slack: float = 1e-7) -> float:
-    """Two-sided Fisher exact p-value of the 2x2 table [[a, b], [c, d]].
+def fisher_exact(cells: DataFrame, slack: float = 1e-7) -> DataFrame:
+    """Two-sided Fisher exact p-value of each 2x2 table [[a, b], [c, d]] in ``cells``.
 
     Sums the hypergeometric probabilities (margins fixed) of every table no
-    more likely than the observed one. Far tails whose probability is below
-    the smallest double are skipped, which changes nothing in the result.
+    more likely than the observed one, relative slack ``slack``. Each row's
+    support is exploded into rows around the mode; tables further than 40
+    standard deviations away have probabilities below the smallest double
+    and are left out, which changes nothing in the sum. ``p_value`` is 1.0
+    when a margin is 0.
     """
+    a, b, c, d = (F.col(x).cast("long") for x in "abcd")
     r1, r2, c1 = a + b, c + d, a + c
     n = r1 + r2
-    if r1 == 0 or r2 == 0 or c1 == 0 or c1 == n:
-        return 1.0
-    lo, hi = max(0, c1 - r2), min(r1, c1)
-    mean = r1 * c1 / n
-    sd = math.sqrt(r1 * c1 * r2 * (n - c1) / (n * n * max(n - 1, 1)))
-    reach = int(40 * sd + 50)
-    start = max(lo, min(a, int(mean) - reach))
-    stop = min(hi, max(a, int(mean) + reach))
-    xs = np.arange(start, stop + 1, dtype=float)
-    log_norm = _log_choose(n, np.array([c1], dtype=float))[0]
-    logp = _log_choose(r1, xs) + _log_choose(r2, c1 - xs) - log_norm
-    log_obs = logp[int(a - start)]
-    keep = logp <= log_obs + math.log1p(slack)
-    return float(min(1.0, np.exp(logp[keep]).sum()))
-
-
-@F.pandas_udf(T.DoubleType())
-def fisher_exact_udf(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.Series:
-    return pd.Series([fisher_exact_p(int(w), int(x), int(y), int(z))
-                      for w, x, y, z in zip(a, b, c, d)], dtype="float64")
+    lo = F.greatest(F.lit(0).cast("long"), c1 - r2)
+    hi = F.least(r1, c1)
+    fr1, fr2, fc1, fn = (x.cast("double") for x in (r1, r2, c1, n))
+    mean = F.try_divide(fr1 * fc1, fn)
+    sd = F.sqrt(F.try_divide(fr1 * fc1 * fr2 * (fn - fc1),
+                             fn * fn * F.greatest(fn - 1, F.lit(1.0))))
+    reach = (F.lit(40) * sd + F.lit(50)).cast("long")
+    start = F.greatest(lo, F.least(a, F.floor(mean).cast("long") - reach))
+    stop = F.least(hi, F.greatest(a, F.floor(mean).cast("long") + reach))
+    base = cells.withColumn("_table", F.monotonically_increasing_id())
+    support = base.select("_table", "a", "b", "c", "d",
+                          F.explode(F.sequence(start, stop)).alias("_x"))
+    norm = log_choose(n, c1)
+    log_p = log_choose(r1, F.col("_x")) + log_choose(r2, c1 - F.col("_x")) - norm
+    log_p_obs = log_choose(r1, a) + log_choose(r2, c1 - a) - norm
+    kept = F.when(log_p <= log_p_obs + F.lit(math.log1p(slack)), F.exp(log_p))
+    # The Java calls are evaluated in a projection; the sum reads their result.
+    terms = support.select("_table", kept.alias("_term"))
+    sums = terms.groupBy("_table").agg(F.sum("_term").alias("_p"))
+    margin_zero = (r1 == 0) | (r2 == 0) | (c1 == 0) | (c1 == n)
+    return (base.join(sums, "_table", "left")
+            .withColumn("p_value", F.when(margin_zero, F.lit(1.0))
+                        .otherwise(F.least(F.lit(1.0), F.coalesce(F.col("_p"), F.lit(0.0)))))
+            .drop("_table", "_p"))
 
 
 def kaplan_meier(df: DataFrame, group: str, time: str = "tenure_months") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staffscope.functions.columns import fixed, is_departed
 from staffscope.operators.aggregates import segment_rate
 from staffscope.operators.stats import (
-    bootstrap_ratio_interval, fisher_exact_udf, kaplan_meier, two_proportion_z_test,
+    bootstrap_ratio_interval, fisher_exact, kaplan_meier, two_proportion_z_test,
 )
 from staffscope.plans.engagement import responders
 from staffscope.sources.tables import read_table
@@ -152,7 +152,7 @@ def level_hotspot_fisher_test(employees: DataFrame, department: str = "Risk & Co
     gone = is_departed()
     cells = dept.agg(F.count_if(at & gone).alias("a"), F.count_if(at & ~gone).alias("b"),
                      F.count_if(~at & gone).alias("c"), F.count_if(~at & ~gone).alias("d"))
-    return cells.withColumn("p_value", fisher_exact_udf("a", "b", "c", "d"))
+    return fisher_exact(cells)
 
 
 def run_level_hotspot_fisher_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from staffscope.operators.filters import respondents
 from staffscope.operators.models import (
     engagement_profiles, held_out_auc, score_attrition_risk,
 )
-from staffscope.plans import attrition, engagement, performance, quality, workforce
+from staffscope.plans import attrition, engagement, findings, performance, quality, workforce
 from staffscope.sources.tables import load_hr_tables
 
 
@@ -40,7 +40,8 @@ def test_core_reports_stay_in_the_jvm_and_never_cross_join(spark, sf_small):
     jobs = [attrition.run_attrition_by_department, attrition.run_level_hotspot,
             engagement.run_attrition_by_responder, engagement.run_engagement_trend_by_department,
             performance.run_attrition_by_rating, workforce.run_kpi_by_department,
-            workforce.run_tenure_histogram, quality.run_orphan_rows_by_table]
+            workforce.run_tenure_histogram, quality.run_orphan_rows_by_table,
+            findings.run_cohort_rate_difference_test, findings.run_level_hotspot_fisher_test]
     for job in jobs:
         plan = _plan(job(spark, sf_small))
         for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staffscope.operators.distributions import box_summary, histogram
-from staffscope.operators.stats import fisher_exact_p, kaplan_meier
+from staffscope.operators.stats import fisher_exact, kaplan_meier
 from staffscope.plans.findings import cohort_rate_difference_test
 from staffscope.plans.workforce import kpi_display
 from staffscope.sources.tables import read_table
@@ -94,18 +94,28 @@ def _fisher_brute(a, b, c, d):
     return float(sum(p(x) for x in support if p(x) <= obs * (1 + Fraction(1, 10**7))))
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.integers(0, 25), st.integers(0, 25), st.integers(0, 25), st.integers(0, 25))
-def test_fisher_exact_matches_exact_rationals(a, b, c, d):
-    if min(a + b, c + d, a + c, b + d) == 0:
-        assert fisher_exact_p(a, b, c, d) == 1.0
-    else:
-        assert math.isclose(fisher_exact_p(a, b, c, d), _fisher_brute(a, b, c, d),
-                            rel_tol=1e-9, abs_tol=1e-15)
+def _fisher_in_spark(spark, tables):
+    df = spark.createDataFrame(tables, "a long, b long, c long, d long")
+    return [(tuple(r[:4]), r.p_value) for r in fisher_exact(df).collect()]
 
 
-def test_fisher_exact_large_table_is_stable():
-    p = fisher_exact_p(4000, 96000, 3000, 97000)
+small = st.integers(0, 25)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(small, small, small, small), min_size=1, max_size=40))
+def test_fisher_exact_matches_exact_rationals(spark, tables):
+    got = _fisher_in_spark(spark, tables)
+    assert sorted(t for t, _ in got) == sorted(tables)
+    for (a, b, c, d), p in got:
+        if min(a + b, c + d, a + c, b + d) == 0:
+            assert p == 1.0
+        else:
+            assert math.isclose(p, _fisher_brute(a, b, c, d), rel_tol=1e-9, abs_tol=1e-15)
+
+
+def test_fisher_exact_large_table_is_stable(spark):
+    ((_, p),) = _fisher_in_spark(spark, [(4000, 96000, 3000, 97000)])
     assert 0.0 <= p < 1e-20
 
 
