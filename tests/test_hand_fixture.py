@@ -152,3 +152,15 @@ def test_pay_box_statistics(wf, method, quartiles, whiskers):
     assert rest.n_outliers == 1 and _approx(rest.mean, 1.128)
     pay = hipo_pay_compression(wf.employees).first()
     assert _approx(pay.hipo_avg, 0.92) and _approx(pay.others_avg, 1.128)
+
+
+def test_default_selection_drops_the_employee_without_department(wf, tmp_path):
+    from staffscope.plans.reports import department_dashboard_bundle
+    root = str(tmp_path / "bundle")
+    written = {r.table_name for r in department_dashboard_bundle(wf, None, root).collect()}
+    assert len(written) == 12
+    spark = wf.employees.sparkSession
+    kpi = spark.read.parquet(f"{root}/kpi_summary").first()
+    assert kpi.active_headcount == 3 and _approx(kpi.attrition_pct, 300 / 7)
+    depts = {r.department for r in spark.read.parquet(f"{root}/headcount_by_department").collect()}
+    assert depts == {"Risk & Compliance", "Sales", "Tech"}
