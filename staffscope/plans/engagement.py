@@ -15,7 +15,9 @@ from staffscope.operators.enrich import (
     flag_low_responders, low_responder, survey_response_rate, with_response_rate,
 )
 from staffscope.operators.filters import respondents
-from staffscope.operators.joins import department_membership, status_membership
+from staffscope.operators.joins import (
+    align_to_domain, department_membership, status_membership,
+)
 from staffscope.sources.tables import read_table
 
 
@@ -401,3 +403,51 @@ SELECT score, count(*)::BIGINT AS n_leavers, avg(last) AS mean_last,
        avg(earlier) AS mean_earlier, avg(last - earlier) AS mean_change
 FROM p WHERE last IS NOT NULL AND earlier IS NOT NULL GROUP BY score
 """
+
+
+# Bands of an employee's mean manager-effectiveness score, lowest first.
+MANAGER_SCORE_BANDS = ["<2", "2-3", "3-4", "4+", "no answer"]
+
+
+def attrition_by_manager_score_band(employees: DataFrame, engagement: DataFrame) -> DataFrame:
+    """Attrition by the band of each employee's mean manager-effectiveness score.
+
+    The mean is over the employee's answered surveys (values as given);
+    employees with no such score form the 'no answer' band. Always one row
+    per band, in band order.
+    """
+    per_id = (respondents(engagement).where(F.col("employee_id").isNotNull())
+              .groupBy("employee_id")
+              .agg(F.avg("manager_effectiveness").alias("_score")))
+    score = F.col("_score")
+    band = (F.when(score.isNull(), F.lit("no answer")).when(score < 2, F.lit("<2"))
+            .when(score < 3, F.lit("2-3")).when(score < 4, F.lit("3-4")).otherwise(F.lit("4+")))
+    rated = employees.join(per_id, "employee_id", "left").withColumn("manager_score_band", band)
+    rates = agg.attrition_rate(rated, "manager_score_band")
+    return (align_to_domain(rates, "manager_score_band", MANAGER_SCORE_BANDS)
+            .select("position", "manager_score_band",
+                    F.coalesce("n_employees", F.lit(0)).alias("n_employees"),
+                    F.coalesce("n_departed", F.lit(0)).alias("n_departed"),
+                    "attrition_pct"))
+
+
+def run_attrition_by_manager_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do people leave managers their surveys rate poorly?"""
+    return attrition_by_manager_score_band(_emp(spark, data_dir), _eng(spark, data_dir))
+
+
+ATTRITION_BY_MANAGER_SCORE_BAND_SQL = """
+WITH s AS (SELECT employee_id, avg(manager_effectiveness) AS score FROM engagement
+           WHERE response_flag AND employee_id IS NOT NULL GROUP BY employee_id),
+f AS (SELECT e.status,
+             CASE WHEN s.score IS NULL THEN 'no answer' WHEN s.score < 2 THEN '<2'
+                  WHEN s.score < 3 THEN '2-3' WHEN s.score < 4 THEN '3-4' ELSE '4+' END AS band
+      FROM employees e LEFT JOIN s ON e.employee_id = s.employee_id),
+b AS (SELECT * FROM (VALUES (1, '<2'), (2, '2-3'), (3, '3-4'), (4, '4+'), (5, 'no answer'))
+      AS t(position, manager_score_band)),
+c AS (SELECT band, count(*) AS n, count_if(status = 'departed') AS d FROM f GROUP BY band)
+SELECT b.position::INTEGER AS position, b.manager_score_band,
+       COALESCE(c.n, 0)::BIGINT AS n_employees, COALESCE(c.d, 0)::BIGINT AS n_departed,
+       (100 * c.d / c.n)::DOUBLE AS attrition_pct
+FROM b LEFT JOIN c ON c.band = b.manager_score_band
+"""
