@@ -120,20 +120,32 @@ def decode_segment(row: dict) -> np.ndarray:
     return ids
 
 
+def byte_symbols() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable bytes stand for themselves, the others for characters from 256 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return {b: chr(b if b in printable else next(others)) for b in range(256)}
+
+
 @functools.cache
 def _pieces(path: str) -> PieceCache:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    # The tokenizer never merges across the pieces that it cuts a text into.
-    return PieceCache(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
+    # The tokenizer never merges across the pieces that it cuts a text into, so its
+    # model is asked once for each piece.
+    model, symbols = Tokenizer.from_file(path).model, byte_symbols()
+    return PieceCache(lambda piece: [token.id for token in model.tokenize(
+        piece.encode().decode("latin-1").translate(symbols))])
 
 
 def write_token_files(docs: DataFrame, folder: str | None = None, end_id: int = 0) -> DataFrame:
     """Encode whole texts and write them as token files in ascending doc_id order.
 
     ``end_id`` follows every document; a NULL or empty text has only that.
+    Strings that look like special tokens are ordinary text.
     Rows without an id come first, rows that share one follow each other.
     Returns the written segments.
     """
