@@ -30,7 +30,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
 #: Pieces that a worker remembers before it starts anew.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 1_000_000
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Unicode's white space.

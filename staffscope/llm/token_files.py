@@ -82,13 +82,15 @@ def encode_segment(ids: np.ndarray) -> dict:
     moved = np.zeros(steps.shape, bool)
     state = np.full(steps.shape[1], LOW, np.uint64)
     shift, full = np.uint64(bits), np.uint64(LOW_BITS + 32 - bits)
+    # With whole and rest from dividing the state by f, the next state is
+    # whole * 2**bits + first + rest, or state + first + whole * (2**bits - f).
+    scale = np.uint64(1) << shift
     for t in range(BLOCK - 1, -1, -1):
         f = frequency[steps[t]]
-        over = moved[t] = state >= (f << full)
-        words[t] = state.astype(np.uint32)
-        state = np.where(over, state >> WORD_BITS, state)
-        whole, rest = np.divmod(state, f)
-        state = (whole << shift) + rest + first[steps[t]]
+        over = np.greater_equal(state, f << full, out=moved[t])
+        words[t] = state
+        state >>= over * WORD_BITS
+        state += state // f * (scale - f) + first[steps[t]]
     return {"n_tokens": len(ids), "bits": bits, "symbols": symbols.tobytes(),
             "frequencies": frequencies.tobytes(), "states": state.astype("<u8").tobytes(),
             "lengths": moved.sum(axis=0).astype("<u4").tobytes(), "checksums": _checksums(ids),
@@ -101,20 +103,22 @@ def decode_segment(row: dict) -> np.ndarray:
     frequency = np.frombuffer(row["frequencies"], "<u4").astype(np.uint64)
     first = np.cumsum(frequency) - frequency
     of_slot = np.repeat(np.arange(len(symbols)), frequency.astype(np.int64))
+    factor, offset = frequency[of_slot], np.arange(len(of_slot), dtype=np.uint64) - first[of_slot]
     lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
     stream = np.append(np.frombuffer(row["stream"], "<u4"), np.uint32(0)).astype(np.uint64)
     state = np.frombuffer(row["states"], "<u8").astype(np.uint64)
     at = np.cumsum(lengths) - lengths
     shift, mask = np.uint64(row["bits"]), np.uint64((1 << row["bits"]) - 1)
-    steps = np.empty((BLOCK, len(state)), np.int64)
+    slots = np.empty((BLOCK, len(state)), np.int64)
     for t in range(BLOCK):
-        slot = state & mask
-        s = steps[t] = of_slot[slot]
-        state = frequency[s] * (state >> shift) + slot - first[s]
-        low = state < LOW
-        state = np.where(low, state << WORD_BITS | stream[at], state)
-        at += low
-    ids = symbols[steps.T.ravel()[:row["n_tokens"]]]
+        slot = slots[t] = (state & mask).view(np.int64)
+        state >>= shift
+        state *= factor[slot]
+        state += offset[slot]
+        low = np.flatnonzero(state < LOW)
+        state[low] = state[low] << WORD_BITS | stream[at[low]]
+        at[low] += 1
+    ids = symbols[of_slot[slots.T.ravel()[:row["n_tokens"]]]]
     if _checksums(ids) != row["checksums"]:
         raise ValueError("a block of token ids does not match its checksum")
     return ids
