@@ -115,7 +115,7 @@ def _settle(keys: list[np.ndarray], doc: np.ndarray, start: np.ndarray, size: np
     stop = start[at] + size[at]
     joins = (doc[at[1:]] == doc[at[:-1]]) & (start[at[1:]] <= stop[:-1])
     head = np.flatnonzero(np.append(True, ~joins)) if len(at) else at
-    last = np.append(head[1:], len(at)) - 1
+    last = np.append(head[1:], len(at))[:len(head)] - 1
     return ~repeated, doc[at[head]], start[at[head]], stop[last] - start[at[head]]
 
 
