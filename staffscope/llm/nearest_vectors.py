@@ -75,10 +75,11 @@ def _project(x: np.ndarray, top: float, query: bool) -> np.ndarray:
     return np.column_stack([x, extra]) @ directions / top
 
 
-def _ranges(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """All integers of several ranges, one after another."""
-    size = stop - start
-    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+def _times_found(order: np.ndarray, *windows: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How often each vector lies in the given slices of the sorted arrays."""
+    return np.bincount(np.concatenate([
+        order[a:b] for start, stop in windows for a, b in zip(start.tolist(), stop.tolist())]),
+        minlength=len(order) // PROJECTIONS)
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray,
@@ -96,13 +97,12 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray,
                  for sign, side in ((-1, "left"), (1, "right")))
     enough = max(SHARE * n, min(n, LEAST))
     for i, query in enumerate(queries):
-        count = np.bincount(flat[_ranges(low[i, 0], high[i, 0])], minlength=n)
+        count = _times_found(flat, (low[i, 0], high[i, 0]))
         for step in range(1, len(widths)):
             if np.count_nonzero(count >= COLLISIONS) >= enough:
                 break
-            count += np.bincount(flat[np.concatenate([
-                _ranges(low[i, step], low[i, step - 1]),
-                _ranges(high[i, step - 1], high[i, step])])], minlength=n)
+            count += _times_found(flat, (low[i, step], low[i, step - 1]),
+                                  (high[i, step - 1], high[i, step]))
         near = np.flatnonzero((count >= COLLISIONS) & (ids != query_ids[i]))
         # Summed row by row, equal vectors get equal scores.
         scores = (vectors[near] * query).sum(axis=1)
