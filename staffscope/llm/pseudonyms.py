@@ -85,7 +85,7 @@ def luhn_digit(payload: str) -> str:
     return str(-total % 10)
 
 
-def iban_checksum(country: str, account: str) -> str:
+def iban_digits(country: str, account: str) -> str:
     """The two check digits of an account number."""
     return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
 
@@ -121,10 +121,10 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
         start = re.match(r"""\w+\s*[=:]\s*["']?""", found).end()
         return found[:start] + permute_characters(found[start:], key)
     if kind == "iban":
-        if iban_checksum(plain[:2], plain[4:]) != plain[2:4]:
+        if iban_digits(plain[:2], plain[4:]) != plain[2:4]:
             return None
         account = permute_characters(plain[4:], key)
-        return _refill(found, plain[:2] + iban_checksum(plain[:2], account) + account)
+        return _refill(found, plain[:2] + iban_digits(plain[:2], account) + account)
     if kind == "date":
         return _date(found, key)
     if kind == "address":

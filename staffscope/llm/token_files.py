@@ -66,7 +66,7 @@ def _blocks(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(out.reshape(n, BLOCK).T)
 
 
-def _checksums(ids: np.ndarray) -> bytes:
+def _block_sums(ids: np.ndarray) -> bytes:
     data = ids.astype("<u4")
     return np.array([zlib.crc32(data[a:a + BLOCK]) for a in range(0, len(data), BLOCK)],
                     "<u4").tobytes()
@@ -93,7 +93,7 @@ def encode_segment(ids: np.ndarray) -> dict:
         state += state // f * (scale - f) + first[steps[t]]
     return {"n_tokens": len(ids), "bits": bits, "symbols": symbols.tobytes(),
             "frequencies": frequencies.tobytes(), "states": state.astype("<u8").tobytes(),
-            "lengths": moved.sum(axis=0).astype("<u4").tobytes(), "checksums": _checksums(ids),
+            "lengths": moved.sum(axis=0).astype("<u4").tobytes(), "checksums": _block_sums(ids),
             "stream": words.T[moved.T].tobytes()}
 
 
@@ -119,7 +119,7 @@ def decode_segment(row: dict) -> np.ndarray:
         state[low] = state[low] << WORD_BITS | stream[at[low]]
         at[low] += 1
     ids = symbols[of_slot[slots.T.ravel()[:row["n_tokens"]]]]
-    if _checksums(ids) != row["checksums"]:
+    if _block_sums(ids) != row["checksums"]:
         raise ValueError("a block of token ids does not match its checksum")
     return ids
 
