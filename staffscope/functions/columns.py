@@ -92,11 +92,11 @@ def round_metric(value, digits: int = 1) -> Column:
 def fixed(value, decimals: int, suffix: str = "") -> Column:
     """Fixed decimals, halves to even on the exact binary value; NULL as 'nan'.
 
-    ``format_number`` groups thousands with ','; the figures formatted with
-    decimals here are rates, means and ratios well below 1,000.
+    The pattern has no grouping, so 1234.5 stays '1234.5'.
     """
     v = col_or_name(value)
-    text = F.format_number(v, decimals)
+    pattern = "0." + "0" * decimals if decimals else "0"
+    text = F.call_function("format_number", v, F.lit(pattern))
     return F.concat(F.coalesce(text, F.lit("nan")), F.lit(suffix))
 
 

@@ -253,7 +253,8 @@ def selection_baseline(employees: DataFrame) -> DataFrame:
 
 
 # Tenure bands in months: label, lower bound (inclusive), upper bound (exclusive).
-TENURE_BANDS = [("<1y", 0, 12), ("1-2y", 12, 24), ("2-5y", 24, 60), ("5-10y", 60, 120),
+# A stored tenure below 0 counts as less than a year.
+TENURE_BANDS = [("<1y", None, 12), ("1-2y", 12, 24), ("2-5y", 24, 60), ("5-10y", 60, 120),
                 ("10y+", 120, None)]
 
 
@@ -262,7 +263,8 @@ def attrition_by_tenure_band(employees: DataFrame) -> DataFrame:
     months = F.col("tenure_months")
     band = F.lit(None).cast("string")
     for label, lo, hi in reversed(TENURE_BANDS):
-        inside = months >= lo if hi is None else (months >= lo) & (months < hi)
+        inside = (months >= lo if hi is None else months < hi if lo is None
+                  else (months >= lo) & (months < hi))
         band = F.when(inside, F.lit(label)).otherwise(band)
     rates = attrition_rate(employees.withColumn("tenure_band", band), "tenure_band")
     return (align_to_domain(rates, "tenure_band", [b[0] for b in TENURE_BANDS])
@@ -278,7 +280,7 @@ def run_attrition_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFram
 
 
 ATTRITION_BY_TENURE_BAND_SQL = """
-WITH b AS (SELECT * FROM (VALUES (1, '<1y', 0, 12), (2, '1-2y', 12, 24), (3, '2-5y', 24, 60),
+WITH b AS (SELECT * FROM (VALUES (1, '<1y', NULL, 12), (2, '1-2y', 12, 24), (3, '2-5y', 24, 60),
                                  (4, '5-10y', 60, 120), (5, '10y+', 120, NULL))
            AS t(position, tenure_band, lo, hi))
 SELECT b.position::INTEGER AS position, b.tenure_band,
@@ -287,6 +289,6 @@ SELECT b.position::INTEGER AS position, b.tenure_band,
        (100 * count_if(e.status = 'departed') / NULLIF(count(e.tenure_months), 0))::DOUBLE
          AS attrition_pct
 FROM b LEFT JOIN employees e
-  ON e.tenure_months >= b.lo AND (b.hi IS NULL OR e.tenure_months < b.hi)
+  ON (b.lo IS NULL OR e.tenure_months >= b.lo) AND (b.hi IS NULL OR e.tenure_months < b.hi)
 GROUP BY 1, 2
 """

@@ -233,11 +233,13 @@ FROM engagement WHERE wave_number IS NOT NULL GROUP BY wave_number
 
 
 def run_approx_distinct_respondents_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct respondents per wave (HyperLogLog++, 1% rsd)."""
-    answered = respondents(_eng(spark, data_dir)).where(F.col("wave_number").isNotNull())
-    return (answered.groupBy("wave_number")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.approx_count_distinct("employee_id", rsd=0.01).cast("double")
+    """Approximate distinct respondents per wave (HyperLogLog++, 1% rsd); 0 if nobody answered."""
+    rows = _eng(spark, data_dir).where(F.col("wave_number").isNotNull())
+    answered = F.col("response_flag")
+    return (rows.groupBy("wave_number")
+            .agg(F.count_if(answered).alias("n_rows"),
+                 F.approx_count_distinct(F.when(answered, F.col("employee_id")), rsd=0.01)
+                 .cast("double")
                  .alias("n_respondents_est")))
 
 

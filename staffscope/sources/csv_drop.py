@@ -30,6 +30,8 @@ FIELD_TOKEN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 QUOTED_FIELD = r'^"(?:[^"]++|"")*+"$'
 BYTE_ORDER_MARK = "\ufeff"
 INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+# Casting alone would also take a trailing f or d for part of a number.
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -107,7 +109,7 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
         whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
         return F.when(text.rlike(INTEGER_TEXT), whole.try_cast(dtype))
     if isinstance(dtype, T.DoubleType):
-        return text.try_cast(dtype)
+        return F.when(text.rlike(NUMBER_TEXT), text.try_cast(dtype))
     if isinstance(dtype, T.BooleanType):
         low = F.lower(text)
         return F.when(low.isin("true", "false"), low == F.lit("true"))

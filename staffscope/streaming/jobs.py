@@ -27,12 +27,14 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def table_stream(spark: SparkSession, folder: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of ``<table>*.parquet`` files as they appear in ``folder``."""
-    reader = (spark.readStream.schema(S.SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Rows of ``<table>*.parquet`` in ``folder`` as they appear.
+
+    Each match may be one file or a folder of part files, as Spark writes it.
+    """
+    reader = spark.readStream.schema(S.SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _run(query_writer, once: bool):
