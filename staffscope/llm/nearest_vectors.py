@@ -105,7 +105,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray,
                                   (high[i, step - 1], high[i, step]))
         near = np.flatnonzero((count >= COLLISIONS) & (ids != query_ids[i]))
         # Summed row by row, equal vectors get equal scores.
-        scores = (vectors[near] * query).sum(axis=1)
+        scores = np.einsum("ij,j->i", vectors[near], query)
         if len(near) > k:
             least = np.partition(scores, len(near) - k)[len(near) - k]
             best = scores >= least
