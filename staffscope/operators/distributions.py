@@ -1,20 +1,15 @@
 """Distributions: equal-width histograms and exact or approximate quantiles.
 
 Exact quantiles need each value's rank within its group. The rows are first
-reduced to (group, value, count); running counts then come from a
-distributed prefix sum: the counts are range-partitioned on (group, value),
-each partition accumulates its own slice in order, and a small table of
-per-partition totals supplies the offset where each slice starts. No task
-ever holds more than one range partition, however large a group is.
+reduced to (group, value, count). Each group is cut into slices of similar
+size, running counts are taken within a slice, and a small table of slice
+totals supplies the count before each slice. No task holds a whole group.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staffscope.operators.aggregates import not_null
 
@@ -53,71 +48,36 @@ def histogram(values: DataFrame, column: str, bins: int = 30,
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
-def _local_running_counts(keys: list[str], value: str):
-    """mapInPandas body: running count per group within one sorted partition."""
-    def run(batches):
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        carry: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            group = pd.MultiIndex.from_frame(pdf[keys]) if len(keys) > 1 else pdf[keys[0]]
-            local = pdf.groupby(keys, sort=False)["c"].cumsum().to_numpy()
-            start = np.array([carry.get(g, 0) for g in group], dtype="int64")
-            pdf = pdf.assign(local_cum=local + start, pid=pid)
-            last = pdf.groupby(keys, sort=False)["local_cum"].last()
-            carry.update(last.to_dict())
-            yield pdf
-    return run
-
-
-# Distinct values one task may sort for a group before the prefix sum is
-# spread over range partitions instead.
-MAX_VALUES_PER_TASK = 2_000_000
-
-
 def value_counts_cumulative(df: DataFrame, keys: list[str], value: str,
-                            partitions: int | None = None,
-                            max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
+                            slices: int = 100, one_in: int = 1000) -> DataFrame:
     """(keys, value, c, cum, n): count, running count and group size per value.
 
-    ``cum`` counts the group's values up to and including ``value``. When
-    the largest group has at most ``max_values_per_task`` distinct values
-    (checked with one small aggregation), a window per group accumulates the
-    counts; above that bound the running counts are a distributed prefix sum.
+    ``cum`` counts the group's values up to and including ``value``. Values
+    are cut into up to ``slices`` slices per group, at percentiles of one in
+    ``one_in`` distinct values. The sample follows from a hash of the values,
+    so it is the same whenever the plan is evaluated; it only spreads the
+    work, and groups without a sampled value are one slice.
     """
     counts = (df.where(not_null(*keys, value))
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")))
-    largest = (counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_values"))
-               .agg(F.max("_values")).first()[0])
-    if largest is None or largest <= max_values_per_task:
-        by_key = Window.partitionBy(*keys)
-        running = by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-        return (counts.withColumn("cum", F.sum("c").over(running))
-                .withColumn("n", F.sum("c").over(by_key)))
-    return _range_prefix_counts(counts, keys, value, partitions)
-
-
-def _range_prefix_counts(counts: DataFrame, keys: list[str], value: str,
-                         partitions: int | None) -> DataFrame:
-    spark = counts.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    fields = [counts.schema[k] for k in keys] + [counts.schema[value], counts.schema["c"]]
-    out_schema = T.StructType(fields + [T.StructField("local_cum", T.LongType()),
-                                        T.StructField("pid", T.IntegerType())])
-    local = (counts.repartitionByRange(parts, *keys, value)
-             .sortWithinPartitions(*keys, value)
-             .mapInPandas(_local_running_counts(keys, value), out_schema))
-    # One row per (partition, group slice): at most partitions + groups rows.
-    totals = local.groupBy("pid", *keys).agg(F.sum("c").alias("_slice"))
-    earlier = (Window.partitionBy(*keys).orderBy("pid")
+    cuts = (counts.where(F.pmod(F.xxhash64(value), F.lit(one_in)) == 0)
+            .groupBy(*keys).agg(F.percentile(value, [i / slices for i in range(1, slices)] or [0.5])
+                                .alias("_cuts")))
+    below = F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))
+    sliced = (counts.join(cuts, keys, "left")
+              .withColumn("_slice", F.when(F.col("_cuts").isNull(), 0).otherwise(below))
+              .drop("_cuts"))
+    earlier = (Window.partitionBy(*keys).orderBy("_slice")
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (totals.withColumn("_offset", F.coalesce(F.sum("_slice").over(earlier), F.lit(0)))
-               .withColumn("n", F.sum("_slice").over(Window.partitionBy(*keys))))
-    return (local.join(offsets.select("pid", *keys, "_offset", "n"), ["pid", *keys])
-            .select(*keys, value, "c", (F.col("_offset") + F.col("local_cum")).alias("cum"),
-                    F.col("n").cast("long").alias("n")))
+    offsets = (sliced.groupBy(*keys, "_slice").agg(F.sum("c").alias("_size"))
+               .select(*keys, "_slice",
+                       F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+                       F.sum("_size").over(Window.partitionBy(*keys)).alias("n")))
+    within = (Window.partitionBy(*keys, "_slice").orderBy(value)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (sliced.withColumn("_within", F.sum("c").over(within))
+            .join(offsets, [*keys, "_slice"])
+            .select(*keys, value, "c", (F.col("_before") + F.col("_within")).alias("cum"), "n"))
 
 
 def quantile_rank(n: Column, p: float, method: str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.functions.columns import is_departed, ratio
@@ -138,21 +138,28 @@ def unlogged_departures_by_department(employees: DataFrame,
                     .alias("n_log_not_departed")))
 
 
+def _profile(df: DataFrame, name: str) -> DataFrame:
+    """Rows, columns and null counts of one table as checks, in one scan."""
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
+                    *[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(df.columns)])
+
+    def check(kind: str, column: str | None, value) -> Column:
+        return F.struct(F.lit(kind).alias("check"), F.lit(name).alias("table_name"),
+                        F.lit(column).cast("string").alias("column_name"),
+                        value.cast("double").alias("value"))
+
+    checks = [check("rows", None, F.col("_rows")), check("columns", None, F.lit(len(df.columns)))]
+    checks += [check("nulls", c, F.col(f"_{i}")) for i, c in enumerate(df.columns)]
+    return (counts.select(F.explode(F.array(*checks)).alias("r")).select("r.*")
+            .where((F.col("check") != "nulls") | (F.col("value") > 0)))
+
+
 def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Shapes, null counts and the departure reconciliation as one long table.
 
     Columns: check, table_name, column_name, value (double).
     """
-    shapes = table_shapes(tables)
-    rows = shapes.select(F.lit("rows").alias("check"), "table_name",
-                         F.lit(None).cast("string").alias("column_name"),
-                         F.col("n_rows").cast("double").alias("value"))
-    cols = shapes.select(F.lit("columns").alias("check"), "table_name",
-                         F.lit(None).cast("string").alias("column_name"),
-                         F.col("n_columns").cast("double").alias("value"))
-    nulls = null_profile(tables).select(F.lit("nulls").alias("check"), "table_name",
-                                        "column_name",
-                                        F.col("n_null").cast("double").alias("value"))
+    profiles = _union([_profile(df, name) for name, df in tables.items()])
     rec = reconcile_departures(tables["employees"], tables["attrition_log"])
     recon = rec.select(F.array(
         F.struct(F.lit("departed").alias("check"), F.lit("employees").alias("table_name"),
@@ -164,4 +171,4 @@ def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     ).alias("r")).select(F.explode("r").alias("r")).select(
         "r.check", "r.table_name", F.lit(None).cast("string").alias("column_name"),
         "r.value")
-    return _union([rows, cols, nulls, recon])
+    return profiles.unionByName(recon)

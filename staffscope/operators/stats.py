@@ -68,43 +68,38 @@ def two_proportion_z_test(n1: Column, d1: Column, n0: Column, d0: Column) -> lis
             F.when(z.isNotNull(), normal_two_sided_p(z)).alias("p_value")]
 
 
-def fisher_exact(cells: DataFrame, slack: float = 1e-7) -> DataFrame:
+def fisher_exact(cells: DataFrame, slack: float = 1e-7, chunk: int = 1 << 16) -> DataFrame:
     """Two-sided Fisher exact p-value of each 2x2 table [[a, b], [c, d]] in ``cells``.
 
     Sums the hypergeometric probabilities (margins fixed) of every table no
-    more likely than the observed one, relative slack ``slack``. Each row's
-    support is exploded into rows around the mode; tables further than 40
-    standard deviations away have probabilities below the smallest double
-    and are left out, which changes nothing in the sum. ``p_value`` is 1.0
-    when a margin is 0.
+    more likely than the observed one, relative slack ``slack``. The possible
+    tables are spread over tasks in chunks. ``p_value`` is 1.0 when a margin
+    is 0.
     """
-    a, b, c, d = (F.col(x).cast("long") for x in "abcd")
+    table = ["a", "b", "c", "d"]
+    a, b, c, d = (F.col(x).cast("long") for x in table)
     r1, r2, c1 = a + b, c + d, a + c
     n = r1 + r2
-    lo = F.greatest(F.lit(0).cast("long"), c1 - r2)
-    hi = F.least(r1, c1)
-    fr1, fr2, fc1, fn = (x.cast("double") for x in (r1, r2, c1, n))
-    mean = F.try_divide(fr1 * fc1, fn)
-    sd = F.sqrt(F.try_divide(fr1 * fc1 * fr2 * (fn - fc1),
-                             fn * fn * F.greatest(fn - 1, F.lit(1.0))))
-    reach = (F.lit(40) * sd + F.lit(50)).cast("long")
-    start = F.greatest(lo, F.least(a, F.floor(mean).cast("long") - reach))
-    stop = F.least(hi, F.greatest(a, F.floor(mean).cast("long") + reach))
-    base = cells.withColumn("_table", F.monotonically_increasing_id())
-    support = base.select("_table", "a", "b", "c", "d",
-                          F.explode(F.sequence(start, stop)).alias("_x"))
+    least = F.greatest(F.lit(0).cast("long"), c1 - r2)
+    most = F.least(r1, c1)
+    tasks = cells.sparkSession.sparkContext.defaultParallelism
+    support = (cells.select(*table).distinct()
+               .select(*table, F.explode(F.sequence(least, most, F.lit(chunk).cast("long")))
+                       .alias("_from"))
+               .repartition(tasks, *table, "_from")
+               .select(*table, F.explode(F.sequence(
+                   F.col("_from"), F.least(F.col("_from") + (chunk - 1), most))).alias("_x")))
     norm = log_choose(n, c1)
     log_p = log_choose(r1, F.col("_x")) + log_choose(r2, c1 - F.col("_x")) - norm
     log_p_obs = log_choose(r1, a) + log_choose(r2, c1 - a) - norm
     kept = F.when(log_p <= log_p_obs + F.lit(math.log1p(slack)), F.exp(log_p))
     # The Java calls are evaluated in a projection; the sum reads their result.
-    terms = support.select("_table", kept.alias("_term"))
-    sums = terms.groupBy("_table").agg(F.sum("_term").alias("_p"))
+    sums = (support.select(*table, kept.alias("_term"))
+            .groupBy(*table).agg(F.sum("_term").alias("_p")))
     margin_zero = (r1 == 0) | (r2 == 0) | (c1 == 0) | (c1 == n)
-    return (base.join(sums, "_table", "left")
-            .withColumn("p_value", F.when(margin_zero, F.lit(1.0))
-                        .otherwise(F.least(F.lit(1.0), F.coalesce(F.col("_p"), F.lit(0.0)))))
-            .drop("_table", "_p"))
+    p_value = F.when(margin_zero, F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.coalesce(F.col("_p"), F.lit(0.0))))
+    return cells.join(sums, table, "left").select(*cells.columns, p_value.alias("p_value"))
 
 
 def kaplan_meier(df: DataFrame, group: str, time: str = "tenure_months") -> DataFrame:
@@ -144,7 +139,9 @@ def bootstrap_ratio_replicates(spark, counts: DataFrame, replicates: int,
     four cells (low or regular, departed or not), so each replicate is one
     multinomial draw of N over the observed cell shares: exactly the row
     bootstrap, without materialising N rows per replicate. ``counts`` is the
-    one-row frame with n_low, d_low, n_regular, d_regular.
+    one-row frame with n_low, d_low, n_regular, d_regular. The ratio is
+    infinite where only low responders left; replicates in which a group is
+    empty or nobody left have none and are not returned.
     """
     cells = ["d_low", "s_low", "d_regular", "s_regular"]
     base = counts.select(
@@ -165,13 +162,13 @@ def bootstrap_ratio_replicates(spark, counts: DataFrame, replicates: int,
                     continue
                 rng = np.random.default_rng([seed, int(row.replicate)])
                 dl, sl, dr, sr = rng.multinomial(int(total), obs / total)
-                if dl + sl == 0 or dr + sr == 0 or dr == 0:
+                if dl + sl == 0 or dr + sr == 0 or dl + dr == 0:
                     continue
-                out[i] = (dl / (dl + sl)) / (dr / (dr + sr))
+                out[i] = (dl / (dl + sl)) / (dr / (dr + sr)) if dr else np.inf
             yield pd.DataFrame({"replicate": pdf["replicate"], "ratio": out})
 
-    return reps.mapInPandas(draw, "replicate long, ratio double").where(
-        ~F.isnan("ratio"))
+    return reps.mapInPandas(draw, "replicate long, ratio double").dropna(
+        subset=["ratio"])
 
 
 def responder_cell_counts(enriched: DataFrame) -> DataFrame:

@@ -205,7 +205,7 @@ def cohort_comparison(employees: DataFrame, cohort: str = "Entity_B",
 
 
 def run_cohort_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attrition by role level within Risk & Compliance, in level order."""
+    """Attrition of the Entity_B cohort beside the Origin cohort."""
     return cohort_comparison(_employees(spark, data_dir))
 
 
@@ -230,7 +230,7 @@ def level_hotspot(employees: DataFrame, department: str = "Risk & Compliance",
 
 
 def run_level_hotspot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attrition of the Entity_B cohort beside the Origin cohort."""
+    """Attrition at level 4 of Risk & Compliance against the whole department."""
     return level_hotspot(_employees(spark, data_dir))
 
 

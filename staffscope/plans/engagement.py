@@ -12,7 +12,8 @@ from staffscope.functions.columns import (
 )
 from staffscope.operators import aggregates as agg
 from staffscope.operators.enrich import (
-    flag_low_responders, low_responder, survey_response_rate, with_response_rate,
+    flag_low_responders, low_responder, newest_extract, survey_response_rate,
+    with_response_rate,
 )
 from staffscope.operators.filters import respondents
 from staffscope.operators.joins import (
@@ -453,3 +454,100 @@ SELECT b.position::INTEGER AS position, b.manager_score_band,
        (100 * c.d / c.n)::DOUBLE AS attrition_pct
 FROM b LEFT JOIN c ON c.band = b.manager_score_band
 """
+
+
+# --- changes over an employee's time ------------------------------------------
+
+def engagement_change_by_cohort(engagement: DataFrame, employees: DataFrame) -> DataFrame:
+    """Mean change of each score from employees' first to latest answered wave, per cohort.
+
+    Employees with one answered wave are left out. Each employee weighs the
+    same; a score missing in either wave gives no change.
+    """
+    answered = engagement.where(is_true("response_flag") & F.col("employee_id").isNotNull())
+    waves = answered.groupBy("employee_id", "wave_number").agg(
+        *[F.avg(c).alias(c) for c in S.SCORE_COLUMNS])
+    scores = F.struct(*S.SCORE_COLUMNS)
+    per_employee = (waves.groupBy("employee_id")
+                    .agg(F.count(F.lit(1)).alias("_waves"),
+                         F.min_by(scores, "wave_number").alias("first"),
+                         F.max_by(scores, "wave_number").alias("latest"))
+                    .where(F.col("_waves") > 1)
+                    .select("employee_id", *[(F.col(f"latest.{c}") - F.col(f"first.{c}")).alias(c)
+                                             for c in S.SCORE_COLUMNS]))
+    cohorts = (employees.where(F.col("legacy_entity_code").isNotNull())
+               .select("employee_id", "legacy_entity_code").distinct())
+    return (per_employee.join(cohorts, "employee_id").groupBy("legacy_entity_code")
+            .agg(F.count(F.lit(1)).alias("n_employees"),
+                 *[F.avg(c).alias(c) for c in S.SCORE_COLUMNS]))
+
+
+def run_engagement_change_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether engagement grew or fell since employees' first survey, per cohort."""
+    return engagement_change_by_cohort(read_table(spark, data_dir, "engagement"),
+                                       read_table(spark, data_dir, "employees"))
+
+
+ENGAGEMENT_CHANGE_BY_COHORT_SQL = f"""
+WITH a AS (SELECT * FROM engagement WHERE response_flag AND employee_id IS NOT NULL),
+b AS (SELECT employee_id, min(wave_number) AS f, max(wave_number) AS l FROM a GROUP BY 1
+      HAVING min(wave_number) < max(wave_number)),
+d AS (SELECT employee_id, {", ".join(
+    f"avg({c}) FILTER (wave_number = l) - avg({c}) FILTER (wave_number = f) AS {c}"
+    for c in S.SCORE_COLUMNS)} FROM a JOIN b USING (employee_id) GROUP BY 1),
+m AS (SELECT DISTINCT employee_id, legacy_entity_code FROM employees
+      WHERE legacy_entity_code IS NOT NULL)
+SELECT legacy_entity_code, count(*)::BIGINT AS n_employees,
+       {", ".join(f"avg({c}) AS {c}" for c in S.SCORE_COLUMNS)}
+FROM d JOIN m USING (employee_id) GROUP BY 1
+"""
+
+
+def exits_after_survey_wave(engagement: DataFrame, employees: DataFrame,
+                            horizon_days: int = 180) -> DataFrame:
+    """Exits within ``horizon_days`` of a survey, of those who answered and who did not.
+
+    Surveys whose horizon the data does not cover yet are left out, as are
+    rows of people who had left by then or whose exit has no date.
+    """
+    current = newest_extract(employees.select("employee_id", "extracted_at", "status", "exit_date"))
+    gone = is_departed()
+    people = current.where(~gone | F.col("exit_date").isNotNull()).select(
+        "employee_id", F.when(gone, F.col("exit_date")).alias("exit_date"))
+    usable = F.col("survey_date").isNotNull() & F.col("response_flag").isNotNull()
+    invited = (engagement.select("response_id", "employee_id", "survey_date", "wave_number",
+                                 "response_flag")
+               .dropDuplicates(["response_id"]).where(usable)
+               .groupBy("employee_id", "survey_date", "wave_number",
+                        F.col("response_flag").alias("answered"))
+               .agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("horizon", F.date_add("survey_date", horizon_days)))
+    as_of = employees.agg(F.to_date(F.max("extracted_at"))).scalar()
+    followed = invited.where(F.col("horizon") <= as_of).join(people, "employee_id").where(
+        F.col("exit_date").isNull() | (F.col("exit_date") > F.col("survey_date")))
+    left = F.coalesce(F.col("exit_date") <= F.col("horizon"), F.lit(False))
+    return (followed.groupBy("wave_number", "answered")
+            .agg(F.sum("n").alias("n_rows"),
+                 F.sum(F.when(left, F.col("n")).otherwise(0)).alias("n_exits"))
+            .withColumn("exit_pct", percent("n_exits", "n_rows")))
+
+
+def run_exits_after_survey_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether people who skip a survey leave sooner than those who answer it."""
+    return exits_after_survey_wave(read_table(spark, data_dir, "engagement"),
+                                   read_table(spark, data_dir, "employees"))
+
+
+EXITS_AFTER_SURVEY_WAVE_SQL = """
+WITH c AS (SELECT employee_id, arg_max(COALESCE(status, '') = 'departed', extracted_at) AS gone,
+                  arg_max(COALESCE(exit_date, DATE '0001-01-01'), extracted_at) AS exit_date
+           FROM employees GROUP BY 1),
+r AS (SELECT DISTINCT ON (response_id) * FROM engagement)
+SELECT wave_number, response_flag AS answered, count(*)::BIGINT AS n_rows,
+       count_if(gone AND exit_date <= survey_date + 180)::BIGINT AS n_exits,
+       (100 * count_if(gone AND exit_date <= survey_date + 180) / count(*))::DOUBLE AS exit_pct
+FROM r JOIN c USING (employee_id)
+WHERE response_flag IS NOT NULL AND (NOT gone OR exit_date > survey_date)
+  AND survey_date + 180 <= (SELECT max(extracted_at)::DATE FROM employees)
+GROUP BY 1, 2
+"""

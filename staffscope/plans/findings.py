@@ -139,7 +139,7 @@ def cohort_rate_difference_test(employees: DataFrame, cohort: str = "Entity_B",
 
 
 def run_cohort_rate_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline findings as finding, metric, value and display text."""
+    """Two-proportion z test of Entity_B attrition against Origin."""
     return cohort_rate_difference_test(_emp(spark, data_dir))
 
 
@@ -156,7 +156,7 @@ def level_hotspot_fisher_test(employees: DataFrame, department: str = "Risk & Co
 
 
 def run_level_hotspot_fisher_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-proportion z test of Entity_B attrition against Origin."""
+    """Fisher's exact test of attrition at level 4 of Risk & Compliance."""
     return level_hotspot_fisher_test(_emp(spark, data_dir))
 
 

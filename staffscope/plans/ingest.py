@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffscope import schema as S
 from staffscope.session import job_folder
@@ -59,6 +60,8 @@ def ingest_drop(raw: DataFrame, target: str) -> DataFrame:
     bad = bound[0].transform(csv_drop.quarantine)
     for b in bound[1:]:
         bad = bad.unionByName(csv_drop.quarantine(b))
+    bad = bad.unionByName(parsed.where(~F.col("table").isin(*S.HR_TABLES)).select(
+        "drop", "file_name", "line_no", F.lit("unknown kind of file").alias("reason")))
     outputs = {t: csv_drop.good_rows(b, ["drop", "file_name", "line_no",
                                          *S.CSV_DROP_COLUMNS[t]])
                for t, b in zip(S.HR_TABLES, bound)}

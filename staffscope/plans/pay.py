@@ -97,7 +97,7 @@ def compa_summary_by_department_level(employees: DataFrame) -> DataFrame:
 
 
 def run_compa_summary_by_department_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean compa-ratio of high potentials against everyone else."""
+    """Compa-ratio count, mean, range and median per department and level."""
     return compa_summary_by_department_level(_emp(spark, data_dir))
 
 

@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from staffscope import schema as S
 from staffscope.operators import quality as q
 from staffscope.operators.joins import mark_logged_exits
-from staffscope.sources.tables import load_hr_tables, read_table
+from staffscope.sources.tables import load_hr_tables, read_stored, read_table
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return load_hr_tables(spark, data_dir).as_dict()
 
 
+def _as_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_stored(spark, data_dir, name) for name in S.HR_TABLES}
+
+
 def run_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column count of each HR table."""
-    return q.table_shapes(_tables(spark, data_dir))
+    return q.table_shapes(_as_stored(spark, data_dir))
 
 
 def _per_table(select: str) -> str:
@@ -31,7 +35,7 @@ TABLE_SHAPES_SQL = _per_table(
 
 def run_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per table and column, only columns that have any."""
-    return q.null_profile(_tables(spark, data_dir))
+    return q.null_profile(_as_stored(spark, data_dir))
 
 
 NULL_PROFILE_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
@@ -43,7 +47,7 @@ NULL_PROFILE_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
 
 def run_duplicate_rows_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeated rows and repeated ids in each HR table."""
-    return q.duplicate_rows_by_table(_tables(spark, data_dir))
+    return q.duplicate_rows_by_table(_as_stored(spark, data_dir))
 
 
 DUPLICATE_ROWS_BY_TABLE_SQL = _per_table(
@@ -124,7 +128,7 @@ FROM d LEFT JOIN nl ON d.department = nl.department
 
 def run_hr_data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapes, null counts and the departure reconciliation as one long table."""
-    return q.data_quality_report(_tables(spark, data_dir))
+    return q.data_quality_report(_as_stored(spark, data_dir))
 
 
 HR_DATA_QUALITY_REPORT_SQL = f"""

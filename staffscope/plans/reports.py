@@ -11,13 +11,13 @@ from staffscope import schema as S
 from staffscope.functions.columns import is_true, percent
 from staffscope.operators import aggregates as agg
 from staffscope.operators.distributions import box_summary
-from staffscope.operators.enrich import enrich_employees
+from staffscope.operators.enrich import enrich_employees, newest_extract
 from staffscope.operators.filters import filter_departments
 from staffscope.operators.joins import scope_workforce
 from staffscope.plans import attrition, engagement, performance, workforce
 from staffscope.plans.findings import takeaways
 from staffscope.session import job_folder
-from staffscope.sources.sinks import complete_versions, write_table, write_tables
+from staffscope.sources.sinks import newest_version, write_table, write_tables, write_version
 from staffscope.sources.tables import HrTables, load_hr_tables, read_table
 
 
@@ -109,19 +109,6 @@ UNION ALL SELECT 'performance', count(*)::BIGINT FROM performance
 
 # --- current snapshot -----------------------------------------------------------
 
-def newest_extract(employees: DataFrame) -> DataFrame:
-    """One row per employee_id: the row with the greatest extracted_at.
-
-    ``max_by`` over a struct of all columns is a partial aggregate, so an
-    employee with many extracts costs one row per map task, not a sort.
-    """
-    cols = [c for c in employees.columns if c != "employee_id"]
-    pick = F.max_by(F.struct(*cols), F.col("extracted_at"))
-    return (employees.where(F.col("employee_id").isNotNull())
-            .groupBy("employee_id").agg(pick.alias("r"))
-            .select("employee_id", *[F.col(f"r.{c}").alias(c) for c in cols]))
-
-
 def upsert_snapshot(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Merge an extract into the current table; an older row never wins.
 
@@ -139,18 +126,15 @@ def refresh_snapshot(employees: DataFrame, path: str) -> DataFrame:
     reads, so a failed run leaves the previous version intact.
     """
     spark = employees.sparkSession
-    versions = complete_versions(spark, path)
-    current = spark.read.parquet(versions[-1][1]) if versions else None
-    next_version = (versions[-1][0] + 1) if versions else 0
-    target = os.path.join(path, f"version={next_version:06d}")
-    write_table(upsert_snapshot(current, employees), target)
-    return spark.read.parquet(target)
+    merged = upsert_snapshot(newest_version(spark, path), employees)
+    return spark.read.parquet(write_version(merged, path))
 
 
-def run_current_employee_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_current_employee_snapshot(spark: SparkSession, data_dir: str,
+                                  store: str | None = None) -> DataFrame:
     """One current row per employee, the newest extract winning."""
     return refresh_snapshot(read_table(spark, data_dir, S.EMPLOYEES),
-                            job_folder(spark, "current_employees"))
+                            store or job_folder(spark, "current_employees"))
 
 
 CURRENT_EMPLOYEE_SNAPSHOT_SQL = """
@@ -295,7 +279,7 @@ def eda_tables(tables: HrTables, enriched: DataFrame) -> dict[str, DataFrame]:
 
 
 def export_eda_tables(tables: HrTables, root: str) -> DataFrame:
-    """Store employees with response rate, low-responder flag and latest rating."""
+    """Write every exploratory aggregate to its own folder below ``root``."""
     enriched = build_enriched_employees(tables, os.path.join(root, "_enriched_employees"))
     return write_report_tables(eda_tables(tables, enriched), root)
 

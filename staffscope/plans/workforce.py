@@ -114,7 +114,7 @@ def tenure_histogram(employees: DataFrame, bins: int = 30) -> DataFrame:
 
 
 def run_tenure_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employee rows per department, leavers included, smallest first."""
+    """Tenure in years as thirty equal-width bins, empty bins kept."""
     return tenure_histogram(_employees(spark, data_dir)).orderBy("bin")
 
 
@@ -254,7 +254,7 @@ def kpi_by_department(employees: DataFrame, attrition_log: DataFrame) -> DataFra
 
 
 def run_kpi_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures formatted for display with units."""
+    """The headline figures of every department, as if each were selected alone."""
     return kpi_by_department(_employees(spark, data_dir), _log(spark, data_dir))
 
 

@@ -62,3 +62,16 @@ def complete_versions(spark, path: str, parts: tuple[str, ...] = ("",)) -> list[
         if done:
             out.append((int(name.split("=", 1)[1]), status.getPath().toString()))
     return sorted(out)
+
+
+def newest_version(spark, path: str) -> DataFrame | None:
+    """The table last written below ``path`` by ``write_version``, if any."""
+    versions = complete_versions(spark, path)
+    return spark.read.parquet(versions[-1][1]) if versions else None
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the next version below ``path``; older ones stay as they are."""
+    versions = complete_versions(df.sparkSession, path)
+    number = versions[-1][0] + 1 if versions else 0
+    return write_table(df, os.path.join(path, f"version={number:06d}"))

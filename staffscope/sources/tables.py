@@ -45,6 +45,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), name)
 
 
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one stored table with all the columns that it has."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 @dataclass(frozen=True)
 class HrTables:
     """The four HR tables passed around as one unit."""

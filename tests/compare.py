@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-HR_VIEWS = ("employees", "attrition_log", "engagement", "performance", "raw_csv_lines")
+HR_VIEWS = ("employees", "attrition_log", "engagement", "performance", "raw_csv_lines",
+            "reporting_lines")
 
 
 def duck(data_dir: str, sql: str) -> list[tuple]:

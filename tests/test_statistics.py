@@ -119,6 +119,19 @@ def test_fisher_exact_large_table_is_stable(spark):
     assert 0.0 <= p < 1e-20
 
 
+def test_fisher_exact_leaves_out_no_table(spark):
+    ((_, p),) = _fisher_in_spark(spark, [(600, 99400, 9500, 9990500)])
+    assert math.isclose(p, 3.06e-258, rel_tol=2e-3)
+
+
+def test_bootstrap_keeps_infinite_ratios(spark):
+    from staffscope.operators.stats import bootstrap_ratio_interval
+    rows = [("departed", True)] * 5 + [("active", True)] * 5 + [("active", False)] * 10
+    few = spark.createDataFrame(rows, "status string, low_responder boolean")
+    assert bootstrap_ratio_interval(few, replicates=100).first().ratio_upper == math.inf
+    assert bootstrap_ratio_interval(few.limit(0), replicates=100).first().n_replicates == 0
+
+
 def test_z_test_matches_formula(spark, sf_small):
     emp = read_table(spark, sf_small, "employees")
     r = cohort_rate_difference_test(emp).first()
@@ -215,16 +228,19 @@ def test_bootstrap_interval_brackets_the_ratio_and_is_repeatable(spark, sf_small
     assert a.n_replicates == 400
 
 
-@pytest.mark.parametrize("partitions,bound", [(1, 0), (7, 0), (32, 0), (8, 10**6)])
-def test_running_counts_across_range_partitions(spark, partitions, bound):
+@pytest.mark.parametrize("slices,one_in", [(1, 1), (7, 1), (100, 5), (100, 1000)])
+def test_running_counts_across_slices(spark, slices, one_in):
     from staffscope.operators.distributions import value_counts_cumulative
-    rng = random.Random(partitions)
+    rng = random.Random(slices)
     rows = [("hot" if rng.random() < 0.6 else rng.choice("abcde"),
              rng.randint(0, 300) / 100, rng.choice([1, 2])) for _ in range(3000)]
     df = spark.createDataFrame(rows, "g string, x double, k int")
-    got = {(r.g, r.x): (r.c, r.cum, r.n) for r in
-           value_counts_cumulative(df, ["g"], "x", partitions=partitions,
-                                   max_values_per_task=bound).collect()}
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {(r.g, r.x): (r.c, r.cum, r.n) for r in
+               value_counts_cumulative(df, ["g"], "x", slices, one_in).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
     want = {}
     for g in {r[0] for r in rows}:
         xs = sorted(r[1] for r in rows if r[0] == g)
