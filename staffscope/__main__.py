@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import pkgutil
 
 from staffscope.session import build_session
 
 
+CHOICES = ("departments", "department", "role_level", "threshold", "store")
+
+
 def available_jobs() -> dict[str, object]:
     jobs = {}
     for pkg_name in ("staffscope.plans", "staffscope.streaming"):
@@ -29,6 +33,12 @@ def main() -> None:
     parser.add_argument("--list", action="store_true", help="list the jobs")
     parser.add_argument("--rows", type=int, default=50, help="rows to show")
     parser.add_argument("--master", default=None)
+    choices = parser.add_argument_group("choices", "for the jobs that take them")
+    choices.add_argument("--departments", nargs="+", help="departments to report on")
+    choices.add_argument("--department", help="one department")
+    choices.add_argument("--role-level", type=int, help="one role level")
+    choices.add_argument("--threshold", type=float, help="response rate of low responders")
+    choices.add_argument("--store", help="folder of earlier runs to carry on from")
     args = parser.parse_args()
     jobs = available_jobs()
     if args.list or not args.job:
@@ -36,8 +46,13 @@ def main() -> None:
             doc = (jobs[name].__doc__ or "").strip().splitlines()
             print(f"{name:45s} {doc[0] if doc else ''}")
         return
+    job = jobs[args.job]
+    chosen = {name: value for name in CHOICES if (value := getattr(args, name)) is not None}
+    unknown = chosen.keys() - inspect.signature(job).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
     spark = build_session(master=args.master)
-    jobs[args.job](spark, args.data_dir).show(args.rows, truncate=False)
+    job(spark, args.data_dir, **chosen).show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

@@ -93,7 +93,7 @@ def exit_mix_by_department(employees: DataFrame, attrition_log: DataFrame) -> Da
 
 
 def run_exit_mix_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequency of each exit type, most frequent first."""
+    """Exit type and pathway counts per department."""
     return exit_mix_by_department(read_table(spark, data_dir, "employees"),
                                   _log(spark, data_dir))
 

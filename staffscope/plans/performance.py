@@ -87,7 +87,7 @@ def attrition_by_rating(rated: DataFrame) -> DataFrame:
 
 
 def run_attrition_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employees per latest rating, always five rows from worst to best."""
+    """Attrition by latest performance rating, always five rows from worst to best."""
     emp = _emp(spark, data_dir).select("employee_id", "status")
     return attrition_by_rating(with_latest_rating(emp, _perf(spark, data_dir)))
 
@@ -125,7 +125,7 @@ def latest_rating_distribution_by_department(rated: DataFrame) -> DataFrame:
 
 def run_latest_rating_distribution_by_department(spark: SparkSession,
                                                  data_dir: str) -> DataFrame:
-    """Attrition by each employee's latest performance rating, worst to best."""
+    """Employees and their share per latest rating within every department."""
     emp = _emp(spark, data_dir).select("employee_id", "department")
     return latest_rating_distribution_by_department(
         with_latest_rating(emp, _perf(spark, data_dir)))

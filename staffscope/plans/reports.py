@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,45 +15,43 @@ from staffscope.operators.joins import scope_workforce
 from staffscope.plans import attrition, engagement, performance, workforce
 from staffscope.plans.findings import takeaways
 from staffscope.session import job_folder
-from staffscope.sources.sinks import newest_version, write_table, write_tables, write_version
+from staffscope.sources.sinks import newest_version, write_tables, write_version
 from staffscope.sources.tables import HrTables, load_hr_tables, read_table
 
 
 # --- enriched employees -------------------------------------------------------
 
-def build_enriched_employees(tables: HrTables, path: str, threshold: float = 0.5) -> DataFrame:
-    """Write employees plus survey_response_rate, low_responder and latest
-    performance_rating to ``path`` and return the stored table.
+def store_enriched_employees(tables: HrTables, path: str, threshold: float = 0.5) -> DataFrame:
+    """Employees plus survey_response_rate, low_responder and latest rating, stored.
 
-    Reading the stored table back cuts the lineage: reports built on it
-    scan one Parquet table instead of recomputing two aggregations and two
-    joins each time.
+    The newest version below ``path`` is written and read back, so reports
+    built on it scan one table instead of repeating two aggregations and joins.
     """
-    enriched = enrich_employees(tables.employees, tables.engagement, tables.performance,
-                                threshold)
-    write_table(enriched, path)
-    return tables.employees.sparkSession.read.parquet(path)
+    write_version(enrich_employees(tables.employees, tables.engagement, tables.performance,
+                                   threshold), path)
+    return newest_version(tables.employees.sparkSession, path)
 
 
 def load_workforce(spark: SparkSession, data_dir: str, store_path: str | None = None,
                    threshold: float = 0.5) -> HrTables:
     """The four tables, with employees replaced by the stored enriched table.
 
-    The enriched table (response rate, low-responder flag, latest rating) is
-    written once below ``store_path`` and read back, so every report built on
-    the result reuses it instead of recomputing the enrichment.
+    The table that ``run_build_enriched_employees`` last stored below
+    ``store_path`` is reused; if there is none, it is built first.
     """
     tables = load_hr_tables(spark, data_dir)
-    path = store_path or os.path.join(job_folder(spark, "workforce"), "employees")
-    enriched = build_enriched_employees(tables, path, threshold)
+    path = store_path or job_folder(spark, "workforce")
+    enriched = newest_version(spark, path)
+    if enriched is None:
+        enriched = store_enriched_employees(tables, path, threshold)
     return HrTables(enriched, tables.attrition_log, tables.engagement, tables.performance)
 
 
-def run_build_enriched_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_build_enriched_employees(spark: SparkSession, data_dir: str, store: str | None = None,
+                                 threshold: float = 0.5) -> DataFrame:
     """Store employees with response rate, low-responder flag and latest rating."""
-    return build_enriched_employees(load_hr_tables(spark, data_dir),
-                                    os.path.join(job_folder(spark, "enriched_employees"),
-                                                 "employees"))
+    return store_enriched_employees(load_hr_tables(spark, data_dir),
+                                    store or job_folder(spark, "enriched_employees"), threshold)
 
 
 BUILD_ENRICHED_EMPLOYEES_SQL = """
@@ -250,14 +246,14 @@ def department_dashboard_bundle(tables: HrTables, departments: list[str] | None,
     # and review rows, so the selection's enrichment reads the whole tables.
     selection = HrTables(selected, tables.attrition_log, tables.engagement,
                          tables.performance)
-    enriched = build_enriched_employees(selection,
-                                        os.path.join(root, "_enriched_employees"))
+    enriched = store_enriched_employees(selection, job_folder(spark, "enriched_employees"))
     return write_report_tables(dashboard_tables(tables, selected, enriched), root)
 
 
-def run_department_dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dashboard table for the default selection (all departments)."""
-    return department_dashboard_bundle(load_hr_tables(spark, data_dir), None,
+def run_department_dashboard_bundle(spark: SparkSession, data_dir: str,
+                                    departments: list[str] | None = None) -> DataFrame:
+    """Every dashboard table for a selection of departments, by default all."""
+    return department_dashboard_bundle(load_hr_tables(spark, data_dir), departments,
                                        job_folder(spark, "dashboard"))
 
 
@@ -280,7 +276,8 @@ def eda_tables(tables: HrTables, enriched: DataFrame) -> dict[str, DataFrame]:
 
 def export_eda_tables(tables: HrTables, root: str) -> DataFrame:
     """Write every exploratory aggregate to its own folder below ``root``."""
-    enriched = build_enriched_employees(tables, os.path.join(root, "_enriched_employees"))
+    enriched = store_enriched_employees(
+        tables, job_folder(tables.employees.sparkSession, "enriched_employees"))
     return write_report_tables(eda_tables(tables, enriched), root)
 
 

@@ -3,7 +3,8 @@
 Every job reads its table as a file stream (new Parquet files in a folder
 are new rows), keeps running aggregates in Spark's state store, and
 publishes results through a checkpointed query, so a stop and restart
-neither loses nor double-counts rows. There is no watermark: a row counts
+neither loses nor double-counts rows. A job that is given the ``store`` of an
+earlier run carries on where that one stopped. There is no watermark: a row counts
 whenever it arrives, however late its recorded_at.
 """
 
@@ -13,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staffscope import schema as S
 from staffscope.functions.columns import as_label, bool_label, is_true, ratio
@@ -37,6 +39,11 @@ def table_stream(spark: SparkSession, folder: str, table: str,
     return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
+def _result_schema(spark: SparkSession, table: str, report) -> StructType:
+    """The columns of a report over the rows of a table."""
+    return report(spark.createDataFrame([], S.SCHEMAS[table])).schema
+
+
 def _run(query_writer, once: bool):
     writer = query_writer.trigger(availableNow=True) if once else query_writer
     query = writer.start()
@@ -82,16 +89,19 @@ def start_engagement_trend(spark: SparkSession, source: str, table: str, checkpo
 
 
 def engagement_trend_table(spark: SparkSession, table: str) -> DataFrame:
-    return trend_from_sums(read_current(spark, table, ["wave_number"]))
+    return trend_from_sums(read_current(
+        spark, table, ["wave_number"],
+        schema=_result_schema(spark, S.ENGAGEMENT, engagement_trend_sums)))
 
 
 # The streamed result equals the batch report over the whole table.
 STREAM_ENGAGEMENT_TREND_SQL = ENGAGEMENT_TREND_SQL
 
 
-def run_stream_engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_engagement_trend(spark: SparkSession, data_dir: str,
+                                store: str | None = None) -> DataFrame:
     """Per-wave engagement means kept current from the survey stream."""
-    root = job_folder(spark, "stream_engagement_trend")
+    root = store or job_folder(spark, "stream_engagement_trend")
     table = os.path.join(root, "table")
     start_engagement_trend(spark, data_dir, table, os.path.join(root, "checkpoint"))
     return engagement_trend_table(spark, table)
@@ -120,7 +130,8 @@ def start_survey_response_rates(spark: SparkSession, source: str, table: str,
 
 
 def survey_response_rates_table(spark: SparkSession, table: str) -> DataFrame:
-    current = read_current(spark, table, ["employee_id"])
+    current = read_current(
+        spark, table, ["employee_id"], schema=_result_schema(spark, S.ENGAGEMENT, response_counts))
     return current.select("employee_id",
                           ratio("n_answered", "n_flagged").alias("survey_response_rate"))
 
@@ -128,9 +139,10 @@ def survey_response_rates_table(spark: SparkSession, table: str) -> DataFrame:
 STREAM_SURVEY_RESPONSE_RATES_SQL = SURVEY_RESPONSE_RATE_SQL
 
 
-def run_stream_survey_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_survey_response_rates(spark: SparkSession, data_dir: str,
+                                     store: str | None = None) -> DataFrame:
     """Each employee's survey response rate kept current from the survey stream."""
-    root = job_folder(spark, "stream_survey_response_rates")
+    root = store or job_folder(spark, "stream_survey_response_rates")
     table = os.path.join(root, "table")
     start_survey_response_rates(spark, data_dir, table, os.path.join(root, "checkpoint"))
     return survey_response_rates_table(spark, table)
@@ -155,9 +167,10 @@ def start_dedupe_survey_responses(spark: SparkSession, source: str, table: str,
     return _run(writer, once)
 
 
-def run_stream_dedupe_survey_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_dedupe_survey_responses(spark: SparkSession, data_dir: str,
+                                       store: str | None = None) -> DataFrame:
     """Survey rows delivered once per response_id from a re-sending stream."""
-    root = job_folder(spark, "stream_dedupe_survey_responses")
+    root = store or job_folder(spark, "stream_dedupe_survey_responses")
     table = os.path.join(root, "table")
     start_dedupe_survey_responses(spark, data_dir, table, os.path.join(root, "checkpoint"))
     return spark.read.schema(S.SCHEMAS[S.ENGAGEMENT]).parquet(table)
@@ -195,9 +208,11 @@ def start_exit_characteristics(spark: SparkSession, source: str, table: str,
 STREAM_EXIT_CHARACTERISTICS_SQL = EXIT_CHARACTERISTICS_SQL
 
 
-def run_stream_exit_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_exit_characteristics(spark: SparkSession, data_dir: str,
+                                    store: str | None = None) -> DataFrame:
     """Exit type, pathway and regrettable counts kept current from the exit stream."""
-    root = job_folder(spark, "stream_exit_characteristics")
+    root = store or job_folder(spark, "stream_exit_characteristics")
     table = os.path.join(root, "table")
     start_exit_characteristics(spark, data_dir, table, os.path.join(root, "checkpoint"))
-    return read_current(spark, table, ["field", "value"])
+    return read_current(spark, table, ["field", "value"],
+                        schema=_result_schema(spark, S.ATTRITION_LOG, exit_counts))

@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from staffscope.sources.sinks import complete_versions
 
@@ -39,12 +40,16 @@ def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str],
-                 upto: int | None = None) -> DataFrame:
+                 upto: int | None = None, schema: StructType | None = None) -> DataFrame:
     """The current row of every key: the row from its latest batch.
 
-    With ``upto`` only batches up to that id are considered.
+    With ``upto`` only batches up to that id are considered. ``schema`` is that
+    of the batches; a table whose batches were all empty cannot do without.
     """
-    log = spark.read.parquet(path)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField("batch_id", LongType())]))
+    log = reader.parquet(path)
     if upto is not None:
         log = log.where(F.col("batch_id") <= upto)
     snapshots = [v for v in complete_versions(spark, os.path.join(path, SNAPSHOTS))
@@ -57,10 +62,11 @@ def read_current(spark: SparkSession, path: str, keys: list[str],
     return _latest(log, keys)
 
 
-def compact(spark: SparkSession, path: str, keys: list[str], upto: int) -> str:
+def compact(spark: SparkSession, path: str, keys: list[str], upto: int,
+            schema: StructType | None = None) -> str:
     """Fold batches up to ``upto`` into a snapshot; returns its folder."""
     target = os.path.join(path, SNAPSHOTS, f"version={upto:012d}")
-    read_current(spark, path, keys, upto).write.mode("overwrite").parquet(target)
+    read_current(spark, path, keys, upto, schema).write.mode("overwrite").parquet(target)
     return target
 
 
@@ -69,5 +75,5 @@ def batch_writer(path: str, keys: list[str], compact_every: int = 50):
     def write(df: DataFrame, batch_id: int) -> None:
         upsert_batch(df, path, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(df.sparkSession, path, keys, batch_id)
+            compact(df.sparkSession, path, keys, batch_id, df.schema)
     return write

@@ -127,3 +127,29 @@ def test_load_workforce_reuses_a_stored_enrichment(spark, sf_small, tmp_path):
                                          "performance_rating"]
     assert wf.employees.count() == load_hr_tables(spark, sf_small).employees.count()
     assert "FileScan parquet" in wf.employees._jdf.queryExecution().executedPlan().toString()
+    again = load_workforce(spark, sf_small, str(tmp_path / "employees"))
+    assert again.employees.inputFiles() == wf.employees.inputFiles()
+
+
+def test_models_return_no_rows_for_empty_tables(spark, tmp_path):
+    from staffscope import schema as S
+    from staffscope.plans.models import run_attrition_risk_model, run_engagement_profile_clusters
+    for table in S.HR_TABLES:
+        frame(spark, table, []).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert run_attrition_risk_model(spark, str(tmp_path)).collect() == []
+    assert run_engagement_profile_clusters(spark, str(tmp_path)).collect() == []
+
+
+def test_quality_reports_cover_columns_that_are_not_declared(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from staffscope import schema as S
+    from staffscope.plans.quality import run_hr_data_quality_report, run_table_shapes
+    for table in S.HR_TABLES:
+        rows = [employee(1)] if table == "employees" else []
+        (frame(spark, table, rows).withColumn("extra", F.lit(None).cast("string"))
+         .write.parquet(str(tmp_path / f"{table}.parquet")))
+    shapes = {r.table_name: r.n_columns for r in run_table_shapes(spark, str(tmp_path)).collect()}
+    assert shapes["employees"] == len(S.EMPLOYEE_FIELDS) + 1
+    report = run_hr_data_quality_report(spark, str(tmp_path))
+    assert report.where("check = 'nulls' AND column_name = 'extra' AND value = 1").count() == 1

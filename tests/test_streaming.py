@@ -13,6 +13,7 @@ from staffscope.operators.enrich import survey_response_rate
 from staffscope.sources.tables import read_table
 from staffscope.streaming import jobs
 from tests.compare import assert_same_rows
+from tests.rows import exit_row, frame, survey
 
 
 def _split_into(src: str, folder: str, table: str, parts: int, extra_copy: bool = False):
@@ -115,3 +116,19 @@ def test_keyed_table_snapshot_and_replay(spark, scratch_dir):
     assert got == [(1, 10), (2, 21), (3, 31)]
     before = sorted(tuple(r) for r in read_current(spark, path, ["k"], upto=1).collect())
     assert before == [(1, 10), (2, 21), (3, 30)]
+
+
+@pytest.mark.parametrize("job,table", [
+    (jobs.run_stream_engagement_trend, "engagement"),
+    (jobs.run_stream_survey_response_rates, "engagement"),
+    (jobs.run_stream_dedupe_survey_responses, "engagement"),
+    (jobs.run_stream_exit_characteristics, "attrition_log")])
+def test_streams_start_on_empty_tables(spark, scratch_dir, job, table):
+    """No rows at first; a later run with the same store picks up what arrived."""
+    source, store = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "store")
+    path = os.path.join(source, f"{table}.parquet")
+    frame(spark, table, []).write.parquet(path)
+    assert job(spark, source, store=store).collect() == []
+    row = survey(1, 1, True, response_id=5) if table == "engagement" else exit_row(1)
+    frame(spark, table, [row]).write.mode("append").parquet(path)
+    assert job(spark, source, store=store).count() == (1 if table == "engagement" else 3)
