@@ -2,9 +2,10 @@
 
 One hash per shingle fills all bins of a signature; empty bins borrow from
 bins that have a value, each in an order of its own. Bands of bins are
-buckets, and documents that share one are candidates. A bucket is tied to
-one of its members at a time, so candidate pairs grow with its size, not with
-its square. Every link is confirmed on the full shingle sets.
+buckets, and documents that share one are candidates. A bucket is first tied to
+one of its members at a time, which joins most of it in few comparisons; members
+that are still apart are then compared with all others, block by block. Every
+link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,6 +30,12 @@ BINS = BANDS * ROWS
 #: Leftover buckets up to this size are compared member by member.
 SMALL_BUCKET = 32
 
+#: Shingles in a block of a larger bucket, and what a document counts for at least.
+BLOCK, LEAST = 1 << 19, 512
+
+#: Shingles whose occurrences are multiplied at a time.
+COLUMNS = 4096
+
 #: Nodes of rows without a doc_id lie above all others.
 NO_ID = 1 << 62
 
@@ -112,6 +119,65 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         compare, "a long, b long, linked boolean")
 
 
+def joined_components(components: np.ndarray, sets: list[np.ndarray], asks: np.ndarray,
+                      percent: int) -> list[tuple[int, int]]:
+    """Pairs of components that a link joins; ``asks`` marks the sets to compare with all."""
+    sizes = np.array([len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    column, owner = (np.cumsum(times > 1) - 1)[column[shared]], np.repeat(np.arange(len(sets)), sizes)[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    both = np.zeros((np.count_nonzero(asks), len(sets)), np.float32)
+    for start in range(0, np.count_nonzero(times > 1), COLUMNS):
+        low, high = np.searchsorted(column, (start, start + COLUMNS))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[owner[low:high], column[low:high] - start] = 1
+        both += holds[asks] @ holds.T
+    joined, label = [], components.copy()
+    for i, common in zip(np.flatnonzero(asks), both.astype(np.int64)):
+        linked = 100 * common >= percent * (sizes[i] + sizes - common)
+        linked[i] = True
+        found = np.unique(label[linked])
+        if len(found) > 1:
+            joined += [(int(found[0]), int(x)) for x in found[1:]]
+            label[np.isin(label, found)] = found[0]
+    return joined
+
+
+def _links_between(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between components, from all pairs in a bucket that lie in different ones.
+
+    Members outside the largest component of their bucket meet all others. Both
+    sides are dealt into blocks of bounded size, the outer members' first, and
+    each pair of blocks with an outer one is compared in a task's memory.
+    """
+    largest = (members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+               .groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest")))
+    full = members.join(largest, "bucket").join(sets, "node").select(
+        "bucket", "node", "component", "shingles", (F.col("component") != F.col("largest")).alias("outer"))
+    weight = F.greatest(F.length("shingles") / 8, F.lit(LEAST))
+    blocks = full.groupBy("bucket").agg(*(
+        F.ceil(F.sum(F.when(F.col("outer") == side, weight)) / BLOCK).alias(name)
+        for name, side in (("n_outer", True), ("n_inner", False))))
+    own = F.when(F.col("outer"), F.pmod(F.xxhash64("node"), "n_outer")).otherwise(
+        F.col("n_outer") + F.pmod(F.xxhash64("node"), "n_inner"))
+    others = F.sequence(F.lit(0).cast("long"), F.col("n_outer") - 1 + F.when(F.col("outer"), F.col("n_inner")).otherwise(0))
+    met = (full.join(blocks, "bucket").withColumn("own", own)
+           .select("bucket", "component", "shingles", "outer", "own", F.explode(others).alias("other"))
+           .where(F.col("own") != F.col("other"))
+           .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                   "component", "shingles", "outer"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        found = joined_components(
+            group["component"].to_numpy(), [np.frombuffer(x.as_py(), np.uint64) for x in group["shingles"]],
+            group["outer"].to_numpy().astype(bool), percent)
+        return pa.table({name: pa.array([x[k] for x in found], pa.int64()) for k, name in enumerate("ab")})
+
+    return met.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
 def _pair(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -162,6 +228,11 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         if turn > 1 and more.where("linked").isEmpty():
             break
         tested = stored(tested.unionByName(more), "near-duplicates")
+    large = open_members.where(F.col("size") > SMALL_BUCKET)
+    if not large.isEmpty():
+        links = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(
+            links.unionByName(_links_between(large, sets, percent)), "near-duplicates")
 
     located = nodes.select("set_key", "node").join(components, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component"))
@@ -178,7 +249,8 @@ def _next_pairs(members: DataFrame, tested: DataFrame, turn: int) -> DataFrame:
 
     First, small buckets are compared in full; each has a bounded number of
     pairs. Larger ones are tied to another member every time: the one with
-    most links so far, then members at random, until that finds no more.
+    most links so far, then members at random, until that finds no more. What
+    is apart then is left to ``_links_between``.
     """
     other = members.select("bucket", F.col("node").alias("other"), F.col("component").alias("_of"))
     if turn == 0:

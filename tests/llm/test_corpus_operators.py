@@ -122,6 +122,27 @@ def test_near_duplicates_match_brute_force(spark):
         ((i, len(s), group[i], group[i] == i) for i, s in enumerate(sets)), key=repr)
 
 
+def test_pairs_in_a_large_family_are_linked(spark):
+    """Copies of one form that are alike only in pairs: 80.2% with the partner, 78.4% with the rest."""
+    form = " ".join(f"form{i}" for i in range(400))
+    texts = [" ".join([form, *(f"pair{n // 2}of{i}" for i in range(5)), *(f"own{n}of{i}" for i in range(50))])
+             for n in range(600)]
+    got = near_duplicates.link_documents(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size=1)
+    assert rows_of(got, "doc_id", "component_id") == sorted(((n, n - n % 2) for n in range(600)), key=repr)
+
+
+def test_blocks_of_a_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4 * near_duplicates.LEAST)
+    sets = [np.arange(n // 2 * 100, n // 2 * 100 + 10, dtype=np.uint64) for n in range(60)]
+    members = spark.createDataFrame([(1, n, 60, max(n, 20)) for n in range(60)],
+                                    "bucket long, node long, size long, component long")
+    stored = spark.createDataFrame([(n, bytearray(x.tobytes())) for n, x in enumerate(sets)],
+                                   "node long, shingles binary")
+    links = near_duplicates._links_between(members, stored, 80)
+    assert {tuple(r) for r in links.collect()} >= {(n, n + 1) for n in range(22, 60, 2)}
+
+
 def test_mix_reaches_capped_targets(spark):
     rng = random.Random(9)
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", None]), rng.randrange(0, 400)) for i in range(900)]
