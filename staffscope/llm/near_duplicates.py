@@ -190,7 +190,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     smallest doc_id reachable over links) and ``kept`` (whether that is the
     row's own). Texts that are NULL or without words are linked with nothing.
     Rows that share a doc_id are one document. Rows without an id have no
-    component_id of their own and stay unless linked with a row that has one.
+    component_id of their own; of a group without any id, one text is kept.
     """
     signed = stored(_signatures(docs, size), "near-duplicates")
     # Equal sets are one node, named after their smallest doc_id.
@@ -234,14 +234,19 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         components = connected_components(
             links.unionByName(_links_between(large, sets, percent)), "near-duplicates")
 
-    located = nodes.select("set_key", "node").join(components, "node", "left").select(
-        "set_key", F.coalesce("component", "node").alias("component"))
+    # Only the smallest node of a component has a text that may stand for all of it.
+    located = nodes.select("set_key", "node", F.col("text_key").alias("_first")).join(
+        components, "node", "left").select(
+        "set_key", F.coalesce("component", "node").alias("component"),
+        F.when(F.col("component").isNull(), F.col("_first")).alias("_first"))
     found = signed.select("doc_id", "text_key", "n_shingles", "set_key").join(
         located, "set_key", "left")
     component = (F.when(F.col("component").isNull(), F.col("doc_id"))
                  .when(F.col("component") < NO_ID, F.col("component")))
-    return found.select("doc_id", "text_key", "n_shingles", component.alias("component_id")).select(
-        "*", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    kept = F.when(F.col("component") >= NO_ID, F.col("text_key").eqNullSafe(F.col("_first"))).otherwise(
+        F.col("doc_id").eqNullSafe(component))
+    return found.select("doc_id", "text_key", "n_shingles", component.alias("component_id"),
+                        kept.alias("kept"))
 
 
 def _next_pairs(members: DataFrame, tested: DataFrame, turn: int) -> DataFrame:

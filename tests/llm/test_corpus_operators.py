@@ -132,6 +132,15 @@ def test_pairs_in_a_large_family_are_linked(spark):
     assert rows_of(got, "doc_id", "component_id") == sorted(((n, n - n % 2) for n in range(600)), key=repr)
 
 
+def test_one_of_a_group_without_ids_is_kept(spark):
+    copies = [(None, LONG + end) for end in ("", " one", " ONE", " two")]
+    rows = [*copies, (None, "alone with these few words"), (None, None), (7, "a b c d e f"), (None, "A b c d e f")]
+    kept = rows_of(near_duplicates.drop_near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string")), "doc_id", "text")
+    assert len(kept) == 4 and len(set(kept) & set(copies)) == 1
+    assert {(None, "alone with these few words"), (None, None), (7, "a b c d e f")} < set(kept)
+
+
 def test_blocks_of_a_bucket_meet(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4 * near_duplicates.LEAST)
     sets = [np.arange(n // 2 * 100, n // 2 * 100 + 10, dtype=np.uint64) for n in range(60)]
