@@ -25,10 +25,13 @@ KEY_SETTING = "spark.staffscope.pseudonymKey"
 
 ROUNDS = 8
 
+#: Characters permuted together; a digest covers both halves of their number.
+CHUNK = 64
+
 PATTERN = re.compile(r"""
     (?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)
   | (?P<key>\b(?:AKIA|ASIA)[0-9A-Z]{16}\b)
-  | (?P<secret>\b(?i:password|passwd|secret|token|api_?key)\b\s{0,3}[=:]\s{0,3}["']?[^\s"']{6,200})
+  | (?P<secret>\b(?i:password|passwd|secret|token|api_?key)\b\s{0,3}[=:]\s{0,3}["']?[^\s"']{6,}+)
   | (?P<iban>\b[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
   | (?P<date>(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w/-]|\.[0-9]))
   | (?P<ssn>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))
@@ -64,7 +67,17 @@ def permute(value: int, size: int, key: bytes) -> int:
 
 
 def permute_characters(text: str, key: bytes) -> str:
-    """Permute the digits, small and capital letters of a text, each among themselves."""
+    """Permute the digits, small and capital letters of a text, each among themselves.
+
+    Of a long text, every chunk is permuted under a key that depends on those before it.
+    """
+    if len(text) > CHUNK:
+        out = []
+        for start in range(0, len(text), CHUNK):
+            chunk = text[start:start + CHUNK]
+            out.append(permute_characters(chunk, key))
+            key = hashlib.blake2b(chunk.encode("utf-8", "surrogatepass"), key=key, digest_size=32).digest()
+        return "".join(out)
     out = list(text)
     for alphabet in (string.digits, string.ascii_lowercase, string.ascii_uppercase):
         at = [i for i, c in enumerate(text) if c in alphabet]

@@ -211,6 +211,14 @@ def test_pseudonyms_keep_formats(docs):
     assert rows_of(kept, *docs.columns) == rows_of(docs, *docs.columns)
 
 
+def test_long_secrets_are_replaced_to_their_end():
+    # The token is made up for the test.
+    token = "".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=600))
+    found, kinds = pseudonyms.pseudonymise(f"token={token} end", b"key")
+    assert kinds == ["secret"] and re.fullmatch(r"token=\w{600} end", found)
+    assert not any(token[i:i + 12] in found for i in range(589))
+
+
 def test_bpe_equals_library(docs):
     import tiktoken
 
