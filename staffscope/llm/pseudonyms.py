@@ -41,6 +41,9 @@ PATTERN = re.compile(r"""
         |\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4})(?!\w))
 """, re.VERBOSE)
 
+#: Fewest characters of the numbers that other groups may follow or precede.
+SHORTEST = {"card": 13, "iban": 15}
+
 #: A text without any of these holds nothing to replace.
 HINT = re.compile(r"[0-9@=:]")
 
@@ -159,20 +162,44 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
     return found[:keep] + permute_characters(found[keep:], key)
 
 
+def readings(kind: str, found: str) -> Iterator[str]:
+    """A match, then what is left of it without its last groups.
+
+    An expiry date, a security code or a currency may follow a number. Groups
+    of under four characters are no part of a shorter reading, so lists of
+    small numbers are not searched for one that happens to pass.
+    """
+    yield found
+    if kind in SHORTEST:
+        groups = re.split("([ -])", found)
+        for n in range(len(groups) - 2, 0, -2):
+            if sum(map(len, groups[:n:2])) >= SHORTEST[kind] and min(map(len, groups[:n:2])) >= 4:
+                yield "".join(groups[:n])
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with personal data replaced, and the kind of each replacement."""
     kinds = []
     if not HINT.search(text):
         return text, kinds
 
-    def replace(match: re.Match) -> str:
-        other = pseudonym(match.lastgroup, match[0], key)
-        if other is None:
-            return match[0]
-        kinds.append(match.lastgroup)
-        return other
-
-    return PATTERN.sub(replace, text), kinds
+    out, done = [], 0
+    match = PATTERN.search(text)
+    while match:
+        kind, start, after = match.lastgroup, match.start(), match.end()
+        for found in readings(kind, match[0]):
+            other = pseudonym(kind, found, key)
+            if other is not None:
+                out += text[done:start], other
+                done = after = start + len(found)
+                kinds.append(kind)
+                break
+        else:
+            # The number may begin with a later group.
+            later = re.search(r"[ -](?=[A-Z0-9]{4})", match[0]) if kind in SHORTEST else None
+            after = start + later.end() if later else after
+        match = PATTERN.search(text, after)
+    return "".join(out) + text[done:], kinds
 
 
 def pseudonymise_documents(docs: DataFrame, key: str, kinds: str | None = "pii_kinds") -> DataFrame:

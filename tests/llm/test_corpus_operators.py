@@ -219,6 +219,25 @@ def test_long_secrets_are_replaced_to_their_end():
     assert not any(token[i:i + 12] in found for i in range(589))
 
 
+@pytest.mark.parametrize("before, number, after", [
+    ("", "4111 1111 1111 1111", " 12/27"), ("", "4111 1111 1111 1111", " 123"),
+    ("no 1234 ", "4111 1111 1111 1111", " 12/27"), ("no 12 ", "4111-1111-1111-1111", ""),
+    ("", "ES91 2100 0418 4502 0005 1332", " EUR"), ("", "DE89370400440532013000", " PAID BY"),
+])
+def test_numbers_beside_other_groups_are_replaced(before, number, after):
+    # Published sample numbers, not anyone's own.
+    found, kinds = pseudonyms.pseudonymise(before + number + after, b"key")
+    assert kinds == ["iban" if number[0].isalpha() else "card"]
+    assert found.startswith(before) and found.endswith(after) and number not in found
+    other = found[len(before):len(found) - len(after)]
+    assert re.sub(r"\d", "0", re.sub("[A-Z]", "A", other)) == re.sub(r"\d", "0", re.sub("[A-Z]", "A", number))
+
+
+def test_lists_of_small_numbers_stay():
+    text = " ".join(str(i * i % 7) for i in range(17)) + " and 4111 1111 1111 1112 12/27"
+    assert pseudonyms.pseudonymise(text, b"key") == (text, [])
+
+
 def test_bpe_equals_library(docs):
     import tiktoken
 
