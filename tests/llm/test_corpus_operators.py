@@ -60,6 +60,23 @@ def test_quality_counts(docs):
         ((d.doc_id, *expected(d.text)) for d in docs.collect()), key=repr)
 
 
+def test_quality_rules_know_their_languages(spark):
+    # Words in a made-up order; only their letters and frequency matter.
+    def text(words, n=70):
+        return " ".join(random.Random(8).choices(words.split(), k=n))
+
+    good = [text("и в не на что он как это по но они мы было человек город время дом"),
+            text("και το να του η της με που την από για είναι πόλη σπίτι χρόνος"),
+            text("في من على أن إلى هذا التي كان مدينة بيت وقت كتاب رجل"),
+            text("w nie się że jest był przez także miasto człowiek żeby książka łąka"),
+            text("THE HOUSE OF MY FRIEND IS IN A TOWN THAT LIES BY WATER AND HILLS"),
+            "".join(random.Random(8).choices("我们在城市里看书时间朋友房子水山天人", k=300)) + "。"]
+    bad = [text("lorem7 zxq buy88 cheap pills click winner casino bonus deal offer"), "我们在", "x" * 400]
+    rows = spark.createDataFrame(list(enumerate(good + bad)), "doc_id long, text string")
+    kept = rows_of(quality_rules.judge_quality(rows), "doc_id", "kept")
+    assert kept == [(i, i < len(good)) for i in range(len(good + bad))]
+
+
 def test_url_rules_reach_aliases(spark):
     pages = spark.createDataFrame([
         (1, "http://a.org/x?q", '<link rel="canonical" href="/y">'),
