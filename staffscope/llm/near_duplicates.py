@@ -216,8 +216,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     while True:
         components = connected_components(tested.where("linked").select("a", "b"), "near-duplicates")
         # A bucket needs another look only while it spans several components.
-        located = members.select("bucket", "node", "size").join(components, "node", "left").select(
-            "bucket", "node", "size", F.coalesce("component", "node").alias("component"))
+        located = members.select("bucket", "hub", "node", "size").join(components, "node", "left").select(
+            "bucket", "hub", "node", "size", F.coalesce("component", "node").alias("component"))
         apart = (located.groupBy("bucket").agg(F.min("component").alias("_low"),
                                                F.max("component").alias("_high"))
                  .where(F.col("_low") != F.col("_high")).select("bucket"))
@@ -228,7 +228,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         if turn > 1 and more.where("linked").isEmpty():
             break
         tested = stored(tested.unionByName(more), "near-duplicates")
-    large = open_members.where(F.col("size") > SMALL_BUCKET)
+    # A family shares most of its buckets; those with the same smallest node are compared once.
+    large = (open_members.where(F.col("size") > SMALL_BUCKET)
+             .select(F.col("hub").alias("bucket"), "node", "component").distinct())
     if not large.isEmpty():
         links = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
         components = connected_components(
@@ -276,12 +278,14 @@ def _next_pairs(members: DataFrame, tested: DataFrame, turn: int) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group, and with repeated rows once."""
     kept = link_documents(docs, size, percent).where("kept").select(
-        F.col("doc_id").alias("_id"), F.coalesce("text_key", F.lit(0)).alias("_key")).distinct()
-    rows = docs.select("*", F.coalesce(text_key(), F.lit(0)).alias("_text_key")).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
-    once = Window.partitionBy("_id", "_key").orderBy("_id")
-    return (rows.select("*", F.row_number().over(once).alias("_copy"))
-            .where(F.col("_copy") == 1).select(*docs.columns))
+        F.col("doc_id").alias("id"), F.coalesce("text_key", F.lit(0)).alias("key")).distinct()
+    # Whole rows travel in one column, so that their columns may have any name.
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "doc_id",
+                       F.coalesce(text_key(), F.lit(0)).alias("text_key")).join(
+        kept, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+    once = Window.partitionBy("id", "key").orderBy("id")
+    return (rows.select("document", F.row_number().over(once).alias("copy"))
+            .where(F.col("copy") == 1).select("document.*"))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
