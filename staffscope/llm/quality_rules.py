@@ -130,9 +130,10 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
 
     Returns the ``keep`` columns, the counts, ``base_failed`` (under 10 words,
     or over a fifth of the words in repeated five-word windows), the ratios,
-    ``broken`` (measures outside their range) and ``kept``. A NULL text has
-    no words and fails like an empty one. Repeated rows are judged alike.
-    Where a script has no spaces, two letters count as a word for ``kept``.
+    ``broken`` (measures outside their range), ``kept`` (neither) and
+    ``suitable``: the same verdict, but where a script has no spaces, two
+    letters count as a word. A NULL text has no words and fails like an empty
+    one. Repeated rows are judged alike.
     """
     counted = _with_measures(docs, list(keep))
     n = F.when(F.col("n_words") > 0, F.col("n_words"))
@@ -149,7 +150,9 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
     judged = measured.select("*", broken.alias("broken"))
     enough = F.col("n_words") + F.col("n_unspaced") / 2 >= 10
     repeats = 100 * F.col("n_repeat_words") > 20 * F.col("n_words")
-    return judged.select("*", (enough & ~repeats & (F.size("broken") == 0)).alias("kept"))
+    sound = F.size("broken") == 0
+    return judged.select("*", (~F.col("base_failed") & sound).alias("kept"),
+                         (enough & ~repeats & sound).alias("suitable"))
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
