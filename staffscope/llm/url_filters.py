@@ -37,6 +37,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_query(url: Column) -> Column:
+    """The query with its question mark, up to the fragment."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1), F.lit(""))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(url, target) of the canonical links and refresh redirects in pages' html."""
     tags = F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
@@ -80,41 +85,36 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     pairs from a crawl log. Returns page_id, url, host, path, rule (None where
     no rule fits), verdict and ``aliased`` (decided by another address of the
     page). An address without a rule is allowed unless its page is blocked
-    under another address and allowed under none. A url that is NULL or has
-    no ``://`` has empty host and path and is allowed. Repeated pages are
+    under another address and allowed under none. Addresses that differ only
+    in scheme, fragment or the host's case are one; those with different
+    queries are not. A url that is NULL or has no ``://`` has empty host and
+    path and is allowed. Repeated pages are
     judged alike.
     """
-    split = lambda df, url, *keep: df.select(
-        *keep, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    own = split(pages, "url", "page_id", "url")
+    address = lambda url: (url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"),
+                           url_query(F.col(url)).alias("query"))
+    own = pages.select("page_id", "url", *address("url"))
     links = page_links(pages)
     if redirects is not None:
         links = links.unionByName(redirects.select("url", "target"))
-    links = stored(links.select(
-        F.struct(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-        .alias("a"),
-        F.struct(url_host(F.col("target")).alias("host"), url_path(F.col("target")).alias("path"))
-        .alias("b")).where((F.col("a.host") != "") & (F.col("b.host") != "")).distinct(),
-        "url-links")
-    addresses = (own.select("host", "path").where(F.col("host") != "")
-                 .unionByName(links.select("a.*")).unionByName(links.select("b.*")).distinct())
-    decided = stored(match_rules(addresses, rules), "url-rules")
+    links = stored(links.select(F.struct(*address("url")).alias("a"), F.struct(*address("target")).alias("b"))
+                   .where((F.col("a.host") != "") & (F.col("b.host") != "")).distinct(), "url-links")
+    places = (own.select("host", "path").where(F.col("host") != "")
+              .unionByName(links.select("a.host", "a.path")).unionByName(links.select("b.host", "b.path")).distinct())
+    decided = stored(match_rules(places, rules), "url-rules")
 
     aliases = connected_components(links, "url-aliases")
     members = aliases.unionByName(
         aliases.select(F.col("component").alias("node"), "component").distinct())
-    members = (members.select("node.host", "node.path", "component")
-               .join(decided, ["host", "path"], "left"))
+    members = members.select("node.*", "component").join(decided, ["host", "path"], "left")
     verdicts = members.groupBy("component").agg(F.min("verdict").alias("page_verdict"))
     inherited = (members.where(F.col("verdict").isNull()).join(verdicts, "component")
                  .where(F.col("page_verdict") == "block")
-                 .select("host", "path", F.lit(None).cast("string").alias("rule"),
-                         F.lit("block").alias("verdict")))
-    known = decided.unionByName(inherited)
-    return own.join(known, ["host", "path"], "left").select(
-        "page_id", "url", "host", "path", "rule",
-        F.coalesce("verdict", F.lit("allow")).alias("verdict"),
-        (F.col("rule").isNull() & F.col("verdict").isNotNull()).alias("aliased"))
+                 .select("host", "path", "query", F.lit(True).alias("aliased")))
+    aliased = F.coalesce("aliased", F.lit(False))
+    return (own.join(decided, ["host", "path"], "left").join(inherited, ["host", "path", "query"], "left")
+            .select("page_id", "url", "host", "path", "rule", F.coalesce(
+                "verdict", F.when(aliased, "block").otherwise("allow")).alias("verdict"), aliased.alias("aliased")))
 
 
 def run_url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
