@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -135,26 +135,35 @@ def byte_symbols() -> dict[int, str]:
 
 
 @functools.cache
-def _pieces(path: str) -> PieceCache:
+def _encoder(path: str) -> Callable[[str], bytes]:
     from tokenizers import Tokenizer
 
+    tokenizer = Tokenizer.from_file(path)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     # The tokenizer never merges across the pieces that it cuts a text into, so its
-    # model is asked once for each piece.
-    model, symbols = Tokenizer.from_file(path).model, byte_symbols()
-    return PieceCache(lambda piece: [token.id for token in model.tokenize(
+    # model is asked once for each piece. Texts with added tokens are cut at these first.
+    model, symbols = tokenizer.model, byte_symbols()
+    pieces = PieceCache(lambda piece: [token.id for token in model.tokenize(
         piece.encode().decode("latin-1").translate(symbols))])
 
+    def encode(text: str) -> bytes:
+        if any(token in text for token in added):
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return pieces.encode(text)
+
+    return encode
+
 
 def write_token_files(docs: DataFrame, folder: str | None = None, end_id: int = 0) -> DataFrame:
     """Encode whole texts and write them as token files in ascending doc_id order.
 
     ``end_id`` follows every document; a NULL or empty text has only that.
-    Strings that look like special tokens are ordinary text.
+    Strings that the vocabulary lists as added tokens get their own ids.
     Rows without an id come first, rows that share one follow each other.
     Returns the written segments.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+        encode_text = _encoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
         end = np.array([end_id], "<u4").tobytes()
         part, segment = TaskContext.get().partitionId(), 0
         doc_ids, texts, size = [], [], 0
@@ -168,7 +177,7 @@ def write_token_files(docs: DataFrame, folder: str | None = None, end_id: int =
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 doc_ids.append(doc_id.as_py())
-                texts.append(pieces.encode(text.as_py() or "") + end)
+                texts.append(encode_text(text.as_py() or "") + end)
                 size += len(texts[-1]) // 4
                 if size >= SEGMENT:
                     yield flush()
