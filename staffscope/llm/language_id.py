@@ -126,8 +126,8 @@ def train_language_model(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Lang
     """
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
     share = min(1.0, rows / max(1, labelled.count()))
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1e6))
+    # Hashes are spread evenly over 64 bits, so a range of them is a sample of any size.
+    labelled = labelled.where(F.xxhash64("text") <= min(int(share * 2**64), 2**64 - 1) - 2**63)
     counts = _sum_by_language(labelled, BUCKETS, lambda _, text: ngram_counts(text))
     languages = list(counts)
     code = codewords(len(languages))

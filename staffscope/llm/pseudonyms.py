@@ -11,6 +11,7 @@ import datetime
 import functools
 import hashlib
 import re
+import secrets
 import string
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from staffscope.llm.storage import read_columns
 
-#: Session setting with the secret key; without it, pseudonyms can be recomputed by anyone.
+#: Session setting with the secret key; without it, every run draws a key of its own.
 KEY_SETTING = "spark.staffscope.pseudonymKey"
 
 ROUNDS = 8
@@ -227,7 +228,15 @@ def pseudonymise_documents(docs: DataFrame, key: str, kinds: str | None = "pii_k
     return docs.mapInArrow(rewrite, schema)
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The session's key, or a random one for this run alone if none is set.
+
+    Without a lasting key, pseudonyms of different runs cannot be linked.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
 def run_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with pseudonyms in place of personal data."""
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
-    return pseudonymise_documents(docs, spark.conf.get(KEY_SETTING, ""))
+    return pseudonymise_documents(docs, secret_key(spark))

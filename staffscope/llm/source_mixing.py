@@ -112,17 +112,18 @@ def repeat_documents(docs: DataFrame, **parameters) -> DataFrame:
     """
     sized = docs.select("doc_id", "source", word_count().alias("size"))
     plan = mix_sources(sized, **parameters).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_of"), F.col("size").alias("_size"),
+        F.col("doc_id").alias("id"), F.col("source").alias("of"), "size",
         (F.col("epochs") + F.when((F.col("part") > 0) & (2 * F.col("part") >= F.col("size")), 1)
-         .otherwise(0)).cast("int").alias("_times"))
+         .otherwise(0)).cast("int").alias("times"))
     # Rows that agree in id, source and size are interchangeable: they share their repetitions.
-    plan = plan.groupBy("_id", "_of", "_size").agg(F.max("_times").alias("_times"))
-    return (docs.select("*", word_count().alias("_n"))
-            .join(plan, F.col("doc_id").eqNullSafe(F.col("_id"))
-                  & F.col("source").eqNullSafe(F.col("_of")) & (F.col("_n") == F.col("_size")))
-            .where(F.col("_times") > 0)
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy"))
-            .drop("_copy"))
+    plan = plan.groupBy("id", "of", "size").agg(F.max("times").alias("times"))
+    # Whole rows travel in one column, so that their columns may have any name.
+    return (docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source", word_count().alias("n"))
+            .join(plan, F.col("doc_id").eqNullSafe(F.col("id"))
+                  & F.col("source").eqNullSafe(F.col("of")) & (F.col("n") == F.col("size")))
+            .where(F.col("times") > 0)
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
+            .select("document.*"))
 
 
 def run_source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,8 +73,10 @@ def test_quality_rules_know_their_languages(spark):
             "".join(random.Random(8).choices("我们在城市里看书时间朋友房子水山天人", k=300)) + "。"]
     bad = [text("lorem7 zxq buy88 cheap pills click winner casino bonus deal offer"), "我们在", "x" * 400]
     rows = spark.createDataFrame(list(enumerate(good + bad)), "doc_id long, text string")
-    kept = rows_of(quality_rules.judge_quality(rows), "doc_id", "kept")
-    assert kept == [(i, i < len(good)) for i in range(len(good + bad))]
+    judged = quality_rules.judge_quality(rows)
+    assert rows_of(judged, "doc_id", "suitable") == [(i, i < len(good)) for i in range(len(good + bad))]
+    # Chinese text has no spaces, hence few words; only ``suitable`` allows for that.
+    assert rows_of(judged, "doc_id", "kept") == [(i, i < len(good) - 1) for i in range(len(good + bad))]
 
 
 def test_url_rules_reach_aliases(spark):
@@ -95,6 +97,39 @@ def test_url_rules_reach_aliases(spark):
         ("www.example.com/en/", "allow", False)]
 
 
+def test_url_verdicts_match_brute_force(spark):
+    rng = random.Random(6)
+    hosts = ["example.com", "www.example.com", "a.net", "B.net", "net", "q.org", "r.org"]
+    urls = [f"http{rng.choice(('', 's'))}://{rng.choice(hosts)}/{rng.choice(('en', 'es', 'x'))}/{rng.randrange(4)}"
+            + rng.choice(("", "?id=1", "?id=2")) for _ in range(90)]
+    links = [(rng.choice(urls), rng.choice(urls)) for _ in range(25)]
+
+    def place(url):
+        host, _, rest = url.split("://")[1].partition("/")
+        return host.lower(), "/" + rest.partition("?")[0], rest.partition("?")[2]
+
+    def rule(host, path, _):
+        fits = [(len(h + p), h + p, v) for v, h, p in url_filters.RULES
+                if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        return max(fits)[1:] if fits else (None, None)
+
+    group = {place(u): {place(u)} for u in urls}
+    for a, b in links:
+        both = group[place(a)] | group[place(b)]
+        group |= {member: both for member in both}
+    expected = []
+    for i, url in enumerate(urls):
+        name, verdict = rule(*place(url))
+        others = {rule(*x)[1] for x in group[place(url)]}
+        blocked = verdict is None and "block" in others and "allow" not in others
+        expected.append((i, name, verdict or ("block" if blocked else "allow"), blocked))
+    assert {True, False} == {x[3] for x in expected}
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    rules = spark.createDataFrame(url_filters.RULES, "verdict string, rule_host string, rule_path string")
+    got = url_filters.filter_urls(pages, rules, spark.createDataFrame(links, "url string, target string"))
+    assert [tuple(r) for r in got.orderBy("page_id").select("page_id", "rule", "verdict", "aliased").collect()] == expected
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(3)
     edges = ([(i, i + 1) for i in range(60)] + [(1000, 1000 + i) for i in range(1, 80)]
@@ -285,6 +320,16 @@ def test_token_files_hold_library_ids(docs):
     assert [tuple(r) for r in got.orderBy("start").collect()] == expected
 
 
+def test_added_tokens_keep_their_ids(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    token = next(iter(tokenizer.get_added_tokens_decoder().values())).content
+    text = f"end {token} next"
+    encode = token_files._encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_damaged_block_is_noticed():
     row = token_files.encode_segment(np.arange(5000, dtype=np.uint32) % 300)
     row["stream"] = b"\xff\xff\xff\xff" + row["stream"][4:]
@@ -321,6 +366,7 @@ def test_language_accuracy_on_held_out_documents(spark, sf_small):
 
 
 def test_pipeline_stages_keep_columns(spark, docs, sf_tiny):
+    docs = docs.withColumns({name: F.col("n_words") for name in ("_id", "_key", "_of", "_copy", "id", "size", "copy")})
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, sf_tiny).columns == docs.columns
