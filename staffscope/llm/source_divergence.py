@@ -184,10 +184,13 @@ def recount(docs: DataFrame, vocabulary: Vocabulary, groups: dict[tuple[str, str
             seen.clear()
 
         for batch in batches:
-            for lang, source, text in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2)):
-                found = seen[lang, source]
+            texts = collections.defaultdict(list)
+            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
+                texts[lang, source].append(text)
+            for key, of_group in texts.items():
+                found = seen[key]
                 held -= len(found)
-                found.update(terms(text.as_py()))
+                found.update(terms("\n".join(of_group)))
                 held += len(found)
                 if held > HELD:
                     yield from flush()
