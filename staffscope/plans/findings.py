@@ -63,8 +63,7 @@ def takeaways(flagged: DataFrame, cohort: str = "Entity_B", baseline: str = "Ori
     ]
     entries = [F.struct(F.lit(f).alias("finding"), F.lit(m).alias("metric"),
                         F.col(m).cast("double").alias("value"),
-                        F.when(F.col(m).isNull(), F.lit("nan"))
-                        .otherwise(fmt(F.col(m))).alias("display"))
+                        fmt(F.col(m)).alias("display"))
                for f, m, fmt in layout]
     return wide.select(F.explode(F.array(*entries)).alias("t")).select("t.*")
 
@@ -102,7 +101,7 @@ w AS (SELECT
   FROM f),
 v AS (SELECT *, low_pct / NULLIF(regular_pct, 0) AS ratio FROM w)
 SELECT finding, metric, value,
-       CASE WHEN value IS NULL THEN 'nan'
+       CASE WHEN value IS NULL THEN 'nan' || unit
             WHEN fmt = 'int' THEN printf('%d', value::BIGINT)
             ELSE printf(fmt, value) || unit END AS display
 FROM (

@@ -13,7 +13,7 @@ from staffscope import schema as S
 from staffscope.session import job_folder
 from staffscope.sources import csv_drop
 from staffscope.sources.csv_files import read_csv_lines
-from staffscope.sources.sinks import write_table
+from staffscope.sources.sinks import empty_partitions, write_table
 from staffscope.sources.tables import read_table
 
 
@@ -46,8 +46,8 @@ def ingest_drop(raw: DataFrame, target: str) -> DataFrame:
 
     Writes ``<target>/<table>.parquet`` for the four kinds and
     ``<target>/quarantine.parquet``, all partitioned by drop folder; with
-    dynamic partition overwrite a rerun of a drop replaces that drop's rows
-    and leaves other drops alone. ``target`` can then be passed as the data
+    dynamic partition overwrite a rerun of a drop replaces that drop's rows,
+    also where it has none any more, and leaves other drops alone. ``target`` can then be passed as the data
     folder of every report job. The parsed lines are written once and read
     back, so each output reads a short lineage. Returns the per-file counts.
     """
@@ -67,9 +67,14 @@ def ingest_drop(raw: DataFrame, target: str) -> DataFrame:
                for t, b in zip(S.HR_TABLES, bound)}
     outputs["quarantine"] = bad
 
+    delivered = {r[0] for r in parsed.select("drop").distinct().collect()}
+
     def write(item):
         name, df = item
-        write_table(df, os.path.join(target, f"{name}.parquet"), partition_by=["drop"])
+        path = os.path.join(target, f"{name}.parquet")
+        write_table(df, path, partition_by=["drop"])
+        filled = {r[0] for r in df.select("drop").distinct().collect()}
+        empty_partitions(df, path, "drop", sorted(delivered - filled))
 
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
         list(pool.map(write, outputs.items()))

@@ -23,6 +23,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def empty_partitions(df: DataFrame, path: str, column: str, values: list[str]) -> None:
+    """Leave no rows in the named partitions of the table at ``path``.
+
+    Dynamic overwriting only reaches partitions that get rows; these get a file
+    without any, with the columns of ``df``. Partitions that do not exist stay so.
+    """
+    spark, jvm = df.sparkSession, df.sparkSession.sparkContext._jvm
+    name = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    nothing = spark.createDataFrame([], df.drop(column).schema)
+    for value in values:
+        folder = jvm.org.apache.hadoop.fs.Path(path, name(column, value))
+        if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            nothing.write.mode("overwrite").parquet(folder.toString())
+
+
 def write_tables(tables: dict[str, DataFrame], root: str,
                  max_parallel: int = 4) -> dict[str, str]:
     """Write each named table to its own folder below ``root``.
