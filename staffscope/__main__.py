@@ -7,10 +7,11 @@ import importlib
 import inspect
 import pkgutil
 
+from staffscope.plans.reports import store_selection
 from staffscope.session import build_session
 
 
-CHOICES = ("departments", "department", "role_level", "threshold", "store")
+CHOICES = ("departments", "department", "role_level", "cohort", "baseline", "threshold", "store")
 
 
 def available_jobs() -> dict[str, object]:
@@ -34,9 +35,11 @@ def main() -> None:
     parser.add_argument("--rows", type=int, default=50, help="rows to show")
     parser.add_argument("--master", default=None)
     choices = parser.add_argument_group("choices", "for the jobs that take them")
-    choices.add_argument("--departments", nargs="+", help="departments to report on")
+    choices.add_argument("--departments", nargs="+", help="departments to report on, for every job on the HR tables")
     choices.add_argument("--department", help="one department")
     choices.add_argument("--role-level", type=int, help="one role level")
+    choices.add_argument("--cohort", help="an acquisition cohort")
+    choices.add_argument("--baseline", help="the cohort to compare with")
     choices.add_argument("--threshold", type=float, help="response rate of low responders")
     choices.add_argument("--store", help="folder of earlier runs to carry on from")
     args = parser.parse_args()
@@ -48,11 +51,14 @@ def main() -> None:
         return
     job = jobs[args.job]
     chosen = {name: value for name in CHOICES if (value := getattr(args, name)) is not None}
-    unknown = chosen.keys() - inspect.signature(job).parameters.keys()
+    taken = inspect.signature(job).parameters.keys()
+    selection = chosen.pop("departments", None) if "departments" not in taken else None
+    unknown = chosen.keys() - taken
     if unknown:
         parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
     spark = build_session(master=args.master)
-    job(spark, args.data_dir, **chosen).show(args.rows, truncate=False)
+    data_dir = store_selection(spark, args.data_dir, selection) if selection else args.data_dir
+    job(spark, data_dir, **chosen).show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

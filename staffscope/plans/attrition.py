@@ -204,9 +204,10 @@ def cohort_comparison(employees: DataFrame, cohort: str = "Entity_B",
                          segment_rate(employees, code == F.lit(baseline)).alias("baseline_pct"))
 
 
-def run_cohort_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attrition of the Entity_B cohort beside the Origin cohort."""
-    return cohort_comparison(_employees(spark, data_dir))
+def run_cohort_comparison(spark: SparkSession, data_dir: str, cohort: str = "Entity_B",
+                          baseline: str = "Origin") -> DataFrame:
+    """Attrition of one acquisition cohort beside another, by default the original one."""
+    return cohort_comparison(_employees(spark, data_dir), cohort, baseline)
 
 
 COHORT_COMPARISON_SQL = """

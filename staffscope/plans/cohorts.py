@@ -48,9 +48,10 @@ def cohort_gap_like_for_like(employees: DataFrame, baseline: str = "Origin") ->
         F.when(F.col("variance") > 0, F.col("excess") / F.sqrt("variance")).alias("z"))
 
 
-def run_cohort_gap_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_cohort_gap_like_for_like(spark: SparkSession, data_dir: str,
+                                 baseline: str = "Origin") -> DataFrame:
     """Attrition gap of each acquired cohort to comparable original employees."""
-    return cohort_gap_like_for_like(read_table(spark, data_dir, S.EMPLOYEES))
+    return cohort_gap_like_for_like(read_table(spark, data_dir, S.EMPLOYEES), baseline)
 
 
 COHORT_GAP_LIKE_FOR_LIKE_SQL = """

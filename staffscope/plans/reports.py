@@ -103,6 +103,17 @@ UNION ALL SELECT 'performance', count(*)::BIGINT FROM performance
 """
 
 
+def store_selection(spark: SparkSession, data_dir: str, departments: list[str]) -> str:
+    """Write the four tables of a department selection; returns their folder.
+
+    Any report on that folder is a report on the selection.
+    """
+    folder = job_folder(spark, "selection")
+    scoped = scope_workforce(load_hr_tables(spark, data_dir), departments).as_dict()
+    write_tables({f"{name}.parquet": df for name, df in scoped.items()}, folder)
+    return folder
+
+
 # --- current snapshot -----------------------------------------------------------
 
 def upsert_snapshot(current: DataFrame | None, incoming: DataFrame) -> DataFrame:

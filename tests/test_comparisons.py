@@ -11,7 +11,7 @@ import pytest
 
 from staffscope import schema as S
 from staffscope.operators.disclosure import hidden_counts
-from staffscope.plans import cohorts, exit_state, findings, ingest, sharing
+from staffscope.plans import cohorts, exit_state, findings, ingest, reports, sharing, workforce
 from staffscope.sources.tables import HrTables
 from tests.rows import TS, employee, frame, review, survey
 
@@ -111,3 +111,13 @@ def test_corrected_delivery_leaves_no_old_rows(spark, scratch_dir, table):
     assert deliver("1", "wrong") == ([1], 1)
     assert deliver("2") == ([2], 0)
     assert deliver("wrong") == ([], 1)
+
+
+def test_any_report_runs_on_a_stored_selection(spark, sf_small):
+    folder = reports.store_selection(spark, sf_small, ["Sales", "Legal"])
+    found = {r.department for r in workforce.run_headcount_by_department(spark, folder).collect()}
+    assert found == {"Sales", "Legal"}
+    kpi = workforce.run_kpi_summary(spark, folder).first()
+    active = spark.read.parquet(os.path.join(sf_small, "employees.parquet")).where(
+        "department IN ('Sales', 'Legal') AND status = 'active'").count()
+    assert kpi.active_headcount == active
