@@ -26,6 +26,9 @@ from staffscope.llm.transducer import Transducer
 #: Letters and characters beyond ASCII, in UTF-8 with A-Z lower-cased.
 TERM = re.compile(rb"[a-z\x80-\xff]+")
 
+#: Texts whose terms are found together.
+JOINED = 1000
+
 #: Terms in a transducer, bytes of transducers that tasks load at a time, and
 #: distinct terms that a task counts before it passes them on.
 SHARD, LOADED, HELD = 1 << 18, 64 << 20, 1 << 20
@@ -183,7 +186,7 @@ def recount(docs: DataFrame, vocabulary: Vocabulary, groups: dict[tuple[str, str
                         ["group", "ordinal", "n"])
             seen.clear()
 
-        for batch in batches:
+        for batch in (batch.slice(i, JOINED) for batch in batches for i in range(0, batch.num_rows, JOINED)):
             texts = collections.defaultdict(list)
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
                 texts[lang, source].append(text)
