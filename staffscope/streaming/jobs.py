@@ -44,7 +44,7 @@ def _result_schema(spark: SparkSession, table: str, report) -> StructType:
     return report(spark.createDataFrame([], S.SCHEMAS[table])).schema
 
 
-def _run(query_writer, once: bool):
+def run_query(query_writer, once: bool):
     writer = query_writer.trigger(availableNow=True) if once else query_writer
     query = writer.start()
     if once:
@@ -52,7 +52,7 @@ def _run(query_writer, once: bool):
     return query
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     """Large keyed state lives in RocksDB on local disk, not on the JVM heap."""
     key = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
@@ -85,7 +85,7 @@ def start_engagement_trend(spark: SparkSession, source: str, table: str, checkpo
     writer = (sums.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(table, ["wave_number"], compact_every)))
-    return _run(writer, once)
+    return run_query(writer, once)
 
 
 def engagement_trend_table(spark: SparkSession, table: str) -> DataFrame:
@@ -120,13 +120,13 @@ def start_survey_response_rates(spark: SparkSession, source: str, table: str,
                                 checkpoint: str, once: bool = True, compact_every: int = 50,
                                 max_files_per_trigger: int | None = None):
     """Keep per-employee answered and flagged counts current in ``table``."""
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     stream = table_stream(spark, source, S.ENGAGEMENT, max_files_per_trigger)
     counts = response_counts(stream)
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(table, ["employee_id"], compact_every)))
-    return _run(writer, once)
+    return run_query(writer, once)
 
 
 def survey_response_rates_table(spark: SparkSession, table: str) -> DataFrame:
@@ -159,12 +159,12 @@ def start_dedupe_survey_responses(spark: SparkSession, source: str, table: str,
     copy is caught however late it comes); the file sink and checkpoint
     make the appends exactly-once across restarts.
     """
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     rows = (table_stream(spark, source, S.ENGAGEMENT, max_files_per_trigger)
             .dropDuplicates(["response_id"]))
     writer = (rows.writeStream.outputMode("append").format("parquet")
               .option("path", table).option("checkpointLocation", checkpoint))
-    return _run(writer, once)
+    return run_query(writer, once)
 
 
 def run_stream_dedupe_survey_responses(spark: SparkSession, data_dir: str,
@@ -202,7 +202,7 @@ def start_exit_characteristics(spark: SparkSession, source: str, table: str,
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(table, ["field", "value"], compact_every)))
-    return _run(writer, once)
+    return run_query(writer, once)
 
 
 STREAM_EXIT_CHARACTERISTICS_SQL = EXIT_CHARACTERISTICS_SQL
