@@ -15,6 +15,9 @@ from staffscope.sources.tables import read_table
 #: Sums are taken of the distance to the middle of the scale, which keeps squares small.
 MIDDLE = 3.0
 
+#: Survey rows that one task groups. A task keeps a row for each group in memory.
+TASK_ROWS = 250_000
+
 _RUNS = ("department string, score string, first_wave int, last_wave int, n_values long, "
          "mean_score double, change double")
 
@@ -24,17 +27,22 @@ def wave_sums(engagement: DataFrame, employees: DataFrame) -> DataFrame:
 
     Surveys delivered twice count once. They are summed per employee before
     the department is looked up, so no id brings more than a row per wave.
+    The number of tasks follows the number of surveys, which keeps the memory
+    of a task the same for any table size.
     """
+    tasks = 1 + engagement.count() // TASK_ROWS
     answers = (engagement.where(is_true("response_flag") & F.col("employee_id").isNotNull())
                .select("response_id", "employee_id", "wave_number", *S.SCORE_COLUMNS)
-               .dropDuplicates(["response_id"]))
+               .repartition(tasks, "response_id").dropDuplicates(["response_id"]))
     sums = {}
     for score in S.SCORE_COLUMNS:
         value = F.when(~F.isnan(score), F.col(score) - MIDDLE)
         sums |= {f"n_{score}": F.count(value), f"total_{score}": F.sum(value),
                  f"squares_{score}": F.sum(value * value)}
-    per_employee = answers.groupBy("employee_id", "wave_number").agg(
-        *[total.alias(name) for name, total in sums.items()])
+    per_employee = (answers.repartition(tasks, "employee_id", "wave_number")
+                    .groupBy("employee_id", "wave_number")
+                    .agg(*[total.alias(name) for name, total in sums.items()])
+                    .repartition(tasks, "employee_id"))
     departments = newest_extract(employees.select("employee_id", "department", "extracted_at")).where(
         F.col("department").isNotNull()).select("employee_id", "department")
     per_wave = (per_employee.join(departments, "employee_id").groupBy("department", "wave_number")

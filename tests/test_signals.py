@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import math
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -52,6 +53,18 @@ def test_a_planted_shift_is_found_and_constant_scores_have_none(spark):
     assert all(r.change is None and r.mean_score == pytest.approx(3.7) for r in rows if r.score != first)
 
 
+def test_more_surveys_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    surveys = frame(spark, S.ENGAGEMENT, [survey(i % 40, i % 5, True, response_id=i) for i in range(200)])
+    staff = frame(spark, S.EMPLOYEES, [employee(i) for i in range(40)])
+    whole = sorted(map(tuple, engagement_breaks.wave_sums(surveys, staff).collect()))
+    monkeypatch.setattr(engagement_breaks, "TASK_ROWS", 10, raising=False)
+    sums = engagement_breaks.wave_sums(surveys, staff)
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    grouped = re.findall(r"hashpartitioning\((response_id|employee_id)#\d+L(?:, wave_number#\d+)?, (\d+)\)", plan)
+    assert {("response_id", "21"), ("employee_id", "21")} <= set(grouped)
+    assert sorted(map(tuple, sums.collect())) == whole and len(whole) == 5 * len(S.SCORE_COLUMNS)
+
+
 # --- quartiles of selections ---------------------------------------------------------
 
 def within_one_percent(found: float, values: np.ndarray, p: float) -> bool:
