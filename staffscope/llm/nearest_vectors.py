@@ -1,9 +1,9 @@
 """Nearest vectors by inner product through collision counting.
 
-Every vector is projected on random directions. Per block of vectors, each
-projection is an array sorted by value. A query opens a window around its own
-value in all arrays and widens it step by step; a vector that falls into
-enough windows is likely to be near and is verified with the exact measure.
+Every vector is projected on random directions. A query opens a window around
+its own value on each of them and counts for every vector of a block into how
+many windows it falls. A vector that falls into enough of them is likely to be
+near and is verified with the exact measure. While too few do, the windows widen.
 """
 
 from __future__ import annotations
@@ -17,16 +17,22 @@ from pyspark.sql import functions as F
 
 from staffscope.llm.storage import read_columns, stored
 
-PROJECTIONS = 64
+PROJECTIONS = 128
 
 #: Windows in which a vector has to lie to be verified.
-COLLISIONS = 36
+COLLISIONS = 78
 
-#: Half widths of the windows, as shares of the largest norm; the last covers everything.
-WIDTHS = (0.6, 0.75, 0.85, 0.95, 1.05, 1.15, 1.3, 1.6, 2.2, np.inf)
+#: Projections are kept as whole steps, so many to their standard deviation, up to ``EDGE``.
+STEPS, EDGE = 20, 60
+
+#: Half widths of the windows in steps; the last covers everything.
+WIDTHS = (22, 26, 31, 40, 127)
 
 #: A query stops widening once this share of a block, and this many vectors, are verified.
-SHARE, LEAST = 0.4, 1000
+SHARE, LEAST = 0.08, 500
+
+#: Queries whose collisions are counted together, few enough for the processor's cache.
+TOGETHER = 16
 
 #: Vectors in a block of the index, and queries that visit it together.
 BLOCK, QUERIES = 8192, 1024
@@ -61,7 +67,7 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
 
 
 def _project(x: np.ndarray, top: float, query: bool) -> np.ndarray:
-    """Projections in which a large inner product becomes a small distance.
+    """Projections, in steps, in which a large inner product becomes a small distance.
 
     One more coordinate lifts all vectors to the largest norm; queries are
     scaled to that norm, which does not change their order of neighbours.
@@ -72,46 +78,53 @@ def _project(x: np.ndarray, top: float, query: bool) -> np.ndarray:
     else:
         extra = np.sqrt(np.maximum(0.0, top * top - norm * norm))
     directions = np.random.default_rng(11).standard_normal((x.shape[1] + 1, PROJECTIONS))
-    return np.column_stack([x, extra]) @ directions / top
+    places = np.column_stack([x, extra]) @ directions / top
+    return np.clip(np.rint(places * STEPS), -EDGE, EDGE).astype(np.int8).view(np.uint8)
+
 
+def count_collisions(places: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
+    """In how many windows of each query (row) each vector (column) lies.
 
-def _times_found(order: np.ndarray, *windows: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """How often each vector lies in the given slices of the sorted arrays."""
-    return np.bincount(np.concatenate([
-        order[a:b] for start, stop in windows for a, b in zip(start.tolist(), stop.tolist())]),
-        minlength=len(order) // PROJECTIONS)
+    Both arguments have a row for each projection. Bytes wrap around, so one
+    comparison tests both ends of a window.
+    """
+    count = np.zeros((values.shape[1], places.shape[1]), np.uint8)
+    distance, inside = np.empty_like(count), np.empty(count.shape, bool)
+    for place, low in zip(places, values - np.uint8(width)):
+        np.subtract(place, low[:, None], out=distance)
+        np.less_equal(distance, np.uint8(2 * width), out=inside)
+        np.add(count, inside.view(np.uint8), out=count)
+    return count
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray,
                  queries: np.ndarray, top: float, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(query id, ids, scores) of the best ``k`` vectors found in one block for each query."""
-    n = len(ids)
-    places = _project(vectors, top, query=False)
-    order = np.argsort(places, axis=0, kind="stable")
-    places = np.take_along_axis(places, order, axis=0)
-    flat = order.T.ravel()
-    values = _project(queries, top, query=True)
-    widths = np.array(WIDTHS)
-    low, high = (np.stack([np.searchsorted(places[:, j], values[:, j, None] + sign * widths, side)
-                           for j in range(PROJECTIONS)], axis=2) + np.arange(PROJECTIONS) * n
-                 for sign, side in ((-1, "left"), (1, "right")))
-    enough = max(SHARE * n, min(n, LEAST))
-    for i, query in enumerate(queries):
-        count = _times_found(flat, (low[i, 0], high[i, 0]))
-        for step in range(1, len(widths)):
-            if np.count_nonzero(count >= COLLISIONS) >= enough:
+    places = np.ascontiguousarray(_project(vectors, top, query=False).T)
+    values = np.ascontiguousarray(_project(queries, top, query=True).T)
+    enough = max(SHARE * len(ids), LEAST, k)
+    for first in range(0, len(queries), TOGETHER):
+        waiting = np.arange(first, min(first + TOGETHER, len(queries)))
+        for width in WIDTHS:
+            near = count_collisions(places, values[:, waiting], width) >= COLLISIONS
+            near &= ids != query_ids[waiting, None]
+            done = (np.count_nonzero(near, axis=1) >= enough) | (width == WIDTHS[-1])
+            for i, found in zip(waiting[done], near[done]):
+                yield query_ids[i], *_best(ids, vectors, np.flatnonzero(found), queries[i], k)
+            waiting = waiting[~done]
+            if not len(waiting):
                 break
-            count += _times_found(flat, (low[i, step], low[i, step - 1]),
-                                  (high[i, step - 1], high[i, step]))
-        near = np.flatnonzero((count >= COLLISIONS) & (ids != query_ids[i]))
-        # Summed row by row, equal vectors get equal scores.
-        scores = np.einsum("ij,j->i", vectors[near], query)
-        if len(near) > k:
-            least = np.partition(scores, len(near) - k)[len(near) - k]
-            best = scores >= least
-            near, scores = near[best], scores[best]
-        best = np.lexsort((ids[near], -scores))[:k]
-        yield query_ids[i], ids[near[best]], scores[best]
+
+
+def _best(ids: np.ndarray, vectors: np.ndarray, near: np.ndarray, query: np.ndarray,
+          k: int) -> tuple[np.ndarray, np.ndarray]:
+    # Summed row by row, equal vectors get equal scores.
+    scores = np.einsum("ij,j->i", vectors[near], query)
+    if len(near) > k:
+        least = np.partition(scores, len(near) - k)[len(near) - k]
+        near, scores = near[scores >= least], scores[scores >= least]
+    best = np.lexsort((ids[near], -scores))[:k]
+    return ids[near[best]], scores[best]
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:

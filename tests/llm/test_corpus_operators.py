@@ -357,6 +357,31 @@ def test_nearest_vectors_recall(spark):
     assert hits >= 0.9 * 150 * 10 and set(found) == set(range(0, 3000, 20))
 
 
+def test_nearest_vectors_verify_a_small_part_of_a_block(monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((8192, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    verified, einsum = [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda how, x, y: verified.append(len(x)) or einsum(how, x, y))
+    ids, hits = np.arange(8192), 0
+    for query, found, _ in nearest_vectors.search_block(ids, vectors, ids[:100], vectors[:100], 1.0, 20):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & set(found.tolist()))
+    assert hits >= 0.95 * 100 * 20
+    assert len(verified) == 100 and np.mean(verified) < 0.35 * 8192
+
+
+def test_collisions_are_counted_within_the_window():
+    places, values = (np.random.default_rng(i).integers(-nearest_vectors.EDGE, nearest_vectors.EDGE + 1, (128, n))
+                      for i, n in ((1, 300), (2, 5)))
+    for width in nearest_vectors.WIDTHS:
+        expected = (abs(places[:, None] - values[:, :, None]) <= width).sum(axis=0)
+        count = nearest_vectors.count_collisions(*(x.astype(np.int8).view(np.uint8) for x in (places, values)), width)
+        assert (count == expected).all()
+    assert (count == 128).all()
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf_small):
     got = language_id.run_language_id(spark, sf_small).where("held_out")
     truth = spark.read.parquet(os.path.join(sf_small, "documents.parquet")).select("doc_id", "lang")
