Enrichment refresh: read each batch of surveys and reviews once

Symptom: refresh_enriched_employees scanned and de-duplicated the same survey and review rows again for every part of the stored state.
Evidence: Over 2.7 million survey rows it read 58.6 million rows in all, wrote 325 MB of shuffle and took 792 CPU seconds per input GB.
Fix: Each part is now made from the parts stored just before it, and the stored employees meet the batch in one pass instead of being split and joined twice.
Effect: at 1 GB of input CPU 1133 -> 654 s, shuffle 3.10 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.01 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 979 -> 302 MB; at 6 GB of input CPU 4324 -> 2192 s, shuffle 18.78 -> 9.27 GB, spill 1.99 -> 0.00 GB, read 27.69 -> 11.98 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 1275 -> 973 MB; with hot keys, at 1 GB of input CPU 1037 -> 682 s, shuffle 2.99 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 1.98 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 954 -> 302 MB.

@@ -10,6 +10,10 @@ applied. A refresh reads only the new survey and review rows:
   in any split and order and still end at the full rebuild;
 * only employees touched by the batch get new derived columns; all other
   enriched rows are carried over as stored.
+
+The parts are written one after another, each from those stored before it:
+responses with the employee and flag of the new ones, then counts, then the
+enriched table. ``touched`` marks the employees that the last batch had rows of.
 """
 
 from __future__ import annotations
@@ -38,7 +42,8 @@ class EnrichedState:
 
 def _distinct_responses(engagement: DataFrame) -> DataFrame:
     """One row per response_id; rows sharing it are copies of one answer."""
-    return engagement.dropDuplicates(["response_id"])
+    return engagement.dropDuplicates(["response_id"]).select(
+        "response_id", "employee_id", "response_flag")
 
 
 def _attach(employees: DataFrame, counts: DataFrame, latest: DataFrame,
@@ -52,59 +57,81 @@ def _attach(employees: DataFrame, counts: DataFrame, latest: DataFrame,
                          "performance_rating")
 
 
-def initial_state(employees: DataFrame, engagement: DataFrame, performance: DataFrame,
-                  threshold: float = 0.5) -> EnrichedState:
-    """State and enriched table built from scratch over distinct rows."""
-    responses = _distinct_responses(engagement)
-    counts = survey_response_counts(responses)
-    latest = latest_review(performance)
-    return EnrichedState(
-        enriched=_attach(employees, counts, latest, threshold),
-        response_counts=counts,
-        latest_reviews=latest,
-        applied_responses=responses.select("response_id").where(F.col("response_id").isNotNull()),
-    )
-
-
-def refresh_state(state: EnrichedState, new_engagement: DataFrame,
-                  new_performance: DataFrame, threshold: float = 0.5) -> EnrichedState:
-    """Apply a batch of survey and review rows to the stored state."""
-    fresh = (_distinct_responses(new_engagement)
-             .join(state.applied_responses, "response_id", "left_anti"))
-    delta = survey_response_counts(fresh)
-    counts = (state.response_counts.unionByName(delta)
-              .groupBy("employee_id")
-              .agg(F.sum("n_answered").alias("n_answered"),
-                   F.sum("n_flagged").alias("n_flagged")))
-    batch_latest = latest_review(new_performance)
+def _attach_touched(enriched: DataFrame, counts: DataFrame, latest: DataFrame,
+                    threshold: float) -> DataFrame:
+    """Enriched rows with new derived columns where the batch touched the employee.
+
+    Only the touched employees of ``counts`` and ``latest`` are joined, so a
+    small batch meets the stored table without shuffling it.
+    """
+    rates = counts.where("touched").select(
+        "employee_id", F.col("touched").alias("_surveyed"),
+        ratio("n_answered", "n_flagged").alias("_rate"))
+    ratings = latest.where("touched").select(
+        "employee_id", F.col("touched").alias("_reviewed"),
+        F.col("performance_rating").alias("_rating"))
+    rate = F.when(F.col("_surveyed"), F.col("_rate")).otherwise(F.col("survey_response_rate"))
+    low = F.when(F.col("_surveyed") | F.col("_reviewed"), low_responder(rate, threshold))
+    rating = F.when(F.col("_reviewed"), F.col("_rating"))
+    joined = enriched.join(rates, "employee_id", "left").join(ratings, "employee_id", "left")
+    return joined.select(
+        *[c for c in enriched.columns if c not in DERIVED],
+        rate.alias("survey_response_rate"),
+        low.otherwise(F.col("low_responder")).alias("low_responder"),
+        rating.otherwise(F.col("performance_rating")).alias("performance_rating"))
+
+
+def _write_parts(path: str, **parts: DataFrame) -> list[DataFrame]:
+    """Write parts of a state below ``path`` and return them read back."""
+    written = write_tables(parts, path)
+    return [df.sparkSession.read.parquet(written[part]) for part, df in parts.items()]
+
+
+def write_initial_state(path: str, employees: DataFrame, engagement: DataFrame,
+                        performance: DataFrame, threshold: float = 0.5) -> EnrichedState:
+    """Write state and enriched table, built from scratch over distinct rows.
+
+    Each part is made from the parts stored before it, so the survey and
+    review rows are read once.
+    """
+    applied, latest = _write_parts(path, applied_responses=_distinct_responses(engagement),
+                                   latest_reviews=latest_review(performance))
+    counts, = _write_parts(path, response_counts=survey_response_counts(applied))
+    enriched, = _write_parts(path, enriched=_attach(employees, counts, latest, threshold))
+    return EnrichedState(enriched, counts, latest, applied)
+
+
+def _with_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows per employee and those of a batch, which are marked ``touched``."""
+    return (stored.select(*batch.columns, F.lit(False).alias("touched"))
+            .unionByName(batch.withColumn("touched", F.lit(True))))
+
+
+def write_refreshed_state(path: str, state: EnrichedState, new_engagement: DataFrame,
+                          new_performance: DataFrame, threshold: float = 0.5) -> EnrichedState:
+    """Apply a batch of survey and review rows to a stored state and write the result.
+
+    Each part is made from the parts stored before it, so the batch is read once.
+    """
+    earlier = state.applied_responses.select("response_id").where(F.col("response_id").isNotNull())
+    fresh = _distinct_responses(new_engagement).join(earlier, "response_id", "left_anti")
     pick = F.max_by(F.struct("review_date", "performance_rating", "review_seq"),
                     latest_review_key())
-    latest = (state.latest_reviews.unionByName(batch_latest)
-              .groupBy("employee_id").agg(pick.alias("r"))
-              .select("employee_id", "r.review_date", "r.performance_rating", "r.review_seq"))
-    touched = (delta.select("employee_id")
-               .unionByName(batch_latest.select("employee_id")).distinct())
-    base_cols = [c for c in state.enriched.columns if c not in DERIVED]
-    keep = state.enriched.join(touched, "employee_id", "left_anti")
-    redo = state.enriched.select(*base_cols).join(touched, "employee_id", "left_semi")
-    redo = _attach(redo, counts.join(touched, "employee_id", "left_semi"),
-                   latest.join(touched, "employee_id", "left_semi"), threshold)
-    return EnrichedState(
-        enriched=keep.unionByName(redo),
-        response_counts=counts,
-        latest_reviews=latest,
-        applied_responses=state.applied_responses.unionByName(
-            fresh.select("response_id").where(F.col("response_id").isNotNull())),
-    )
-
-
-
-
-def write_state(state: EnrichedState, path: str) -> EnrichedState:
-    """Write every part below ``path`` and return the state read back."""
-    spark = state.enriched.sparkSession
-    write_tables({part: getattr(state, part) for part in PARTS}, path)
-    return read_state(spark, path)
+    latest = (_with_batch(state.latest_reviews, latest_review(new_performance))
+              .groupBy("employee_id").agg(pick.alias("r"), F.bool_or("touched").alias("touched"))
+              .select("employee_id", "r.review_date", "r.performance_rating", "r.review_seq",
+                      "touched"))
+    # Earlier responses keep only their id, so the counts below are those of fresh ones.
+    applied, latest = _write_parts(
+        path, applied_responses=fresh.unionByName(earlier, allowMissingColumns=True),
+        latest_reviews=latest)
+    counts = (_with_batch(state.response_counts, survey_response_counts(applied))
+              .groupBy("employee_id")
+              .agg(F.sum("n_answered").alias("n_answered"), F.sum("n_flagged").alias("n_flagged"),
+                   F.bool_or("touched").alias("touched")))
+    counts, = _write_parts(path, response_counts=counts)
+    enriched, = _write_parts(path, enriched=_attach_touched(state.enriched, counts, latest, threshold))
+    return EnrichedState(enriched, counts, latest, applied)
 
 
 def read_state(spark: SparkSession, path: str) -> EnrichedState:
@@ -128,8 +155,8 @@ class EnrichedStore:
     def build(self, employees: DataFrame, engagement: DataFrame, performance: DataFrame,
               threshold: float = 0.5) -> EnrichedState:
         self.version += 1
-        return write_state(initial_state(employees, engagement, performance, threshold),
-                           self._path(self.version))
+        return write_initial_state(self._path(self.version), employees, engagement, performance,
+                                   threshold)
 
     def current(self) -> EnrichedState:
         if self.version < 0:
@@ -140,5 +167,5 @@ class EnrichedStore:
                 threshold: float = 0.5) -> EnrichedState:
         current = self.current()
         self.version += 1
-        return write_state(refresh_state(current, new_engagement, new_performance, threshold),
-                           self._path(self.version))
+        return write_refreshed_state(self._path(self.version), current, new_engagement,
+                                     new_performance, threshold)

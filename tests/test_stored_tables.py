@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 
+from staffscope import schema as S
 from staffscope.operators.enrich import enrich_employees
 from staffscope.operators.incremental import EnrichedStore
 from staffscope.plans.reports import (
@@ -59,6 +60,45 @@ def test_refresh_in_any_split_equals_rebuild(spark, tmp_path):
     assert_same_rows(got, want)
 
 
+def test_build_and_refresh_read_their_input_once(spark, tmp_path):
+    sc = spark.sparkContext
+
+    def counted(table, rows):
+        seen = sc.accumulator(0)
+
+        def count(row):
+            seen.add(1)
+            return row
+        return seen, spark.createDataFrame(sc.parallelize(rows, 2).map(count), S.SCHEMAS[table])
+
+    store = EnrichedStore(spark, str(tmp_path / "s"))
+    for load in (lambda *new: store.build(frame(spark, "employees", [employee(1), employee(2)]), *new),
+                 store.refresh):
+        surveys, engagement = counted("engagement", [survey(i % 3, i, True, response_id=i) for i in range(9)])
+        reviews, performance = counted("performance", [review(1, None, "Outstanding", i) for i in range(4)])
+        load(engagement, performance)
+        assert (surveys.value, reviews.value) == (9, 4)
+
+
+def test_refresh_leaves_employees_outside_the_batch_as_stored(spark, tmp_path):
+    staff = [employee(i) for i in (1, 2, 2, 3, 4)] + [employee(None)]
+    surveys = [survey(1, 1, True, response_id=1), survey(1, 2, False, response_id=2),
+               survey(2, 1, False, response_id=3), survey(3, 1, None, response_id=4),
+               survey(None, 1, True, response_id=5)]
+    store = EnrichedStore(spark, str(tmp_path / "s"))
+    store.build(frame(spark, "employees", staff), frame(spark, "engagement", surveys),
+                frame(spark, "performance", [review(1, dt.date(2024, 6, 30), "Outstanding", 1)]))
+    batch = [*surveys, survey(2, 2, True, response_id=6), survey(2, 2, True, response_id=6),
+             survey(None, 2, False, response_id=7), survey(9, 2, True, response_id=8)]
+    reviews = [review(3, None, None, 2), review(None, None, "Outstanding", 3)]
+    got = store.refresh(frame(spark, "engagement", batch), frame(spark, "performance", reviews),
+                        threshold=0.9).enriched
+    assert_same_rows(got.select("employee_id", "survey_response_rate", "low_responder",
+                                "performance_rating").collect(),
+                     [(1, 0.5, False, "Outstanding"), (2, 0.5, True, None), (2, 0.5, True, None),
+                      (3, None, False, None), (4, None, False, None), (None, None, False, None)])
+
+
 def test_dashboard_bundle_writes_every_table_or_nothing(spark, sf_small, tmp_path):
     tables = load_hr_tables(spark, sf_small)
     root = str(tmp_path / "bundle")
