@@ -465,8 +465,10 @@ def engagement_change_by_cohort(engagement: DataFrame, employees: DataFrame) ->
     same; a score missing in either wave gives no change.
     """
     answered = engagement.where(is_true("response_flag") & F.col("employee_id").isNotNull())
+    # An employee's waves are brought together before the first and latest are picked:
+    # picking in each partition beforehand keeps nearly every wave and sends it twice.
     waves = answered.groupBy("employee_id", "wave_number").agg(
-        *[F.avg(c).alias(c) for c in S.SCORE_COLUMNS])
+        *[F.avg(c).alias(c) for c in S.SCORE_COLUMNS]).repartition("employee_id")
     scores = F.struct(*S.SCORE_COLUMNS)
     per_employee = (waves.groupBy("employee_id")
                     .agg(F.count(F.lit(1)).alias("_waves"),

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-
+from staffscope import schema as S
 from staffscope.operators import aggregates as agg
 from staffscope.operators.enrich import (
     enrich_employees, flag_low_responders, latest_review,
 )
 from staffscope.operators.joins import mark_logged_exits, scope_workforce
 from staffscope.plans.attrition import attrition_by, cohort_comparison, level_hotspot
-from staffscope.plans.engagement import responder_risk_ratio, responders
+from staffscope.plans.engagement import engagement_change_by_cohort, responder_risk_ratio, responders
 from staffscope.plans.performance import attrition_by_rating
 from staffscope.sources.tables import HrTables
 from tests.rows import employee, exit_row, frame, review, survey
@@ -181,3 +181,33 @@ def test_repartitioning_changes_nothing(spark, sf_small):
     b = sorted(tuple(r) for r in attrition_by(emp.repartition(13, "employee_id"),
                                               "department").collect())
     assert a == b
+
+
+def test_cohort_change_compares_first_and_latest_wave(spark):
+    def scores(*values):
+        return (*values, *(3.0,) * (8 - len(values)))
+
+    staff = [employee(i) for i in (1, 1, 2, 3, 4, 5)] + [employee(1, cohort="Acquired"), employee(6, cohort=None)]
+    answers = [survey(1, 2, True, scores(1.0, 2.0)), survey(1, 2, True, scores(2.0, None)),  # repeats are averaged
+               survey(1, 5, True, scores(9.0, 9.0)), survey(1, 9, True, scores(4.0, None)),
+               survey(1, 1, False, scores(5.0, 5.0)), survey(1, 10, None, scores(5.0, 5.0)),
+               survey(2, 4, True), survey(2, 4, True),                                       # one wave
+               survey(3, 3, True, scores(5.0)), survey(3, None, True, scores(1.0)),          # and one without number
+               survey(4, None, True), survey(4, None, True),
+               survey(5, 1, True, scores(None, 4.0)), survey(5, 2, True, scores(1.0, 3.0)),
+               survey(6, 1, True), survey(6, 2, True), survey(None, 1, True), survey(None, 2, True),
+               survey(0, 1, True), survey(0, 2, True)]
+    change = engagement_change_by_cohort(frame(spark, "engagement", answers), frame(spark, "employees", staff))
+    first, second, third = S.SCORE_COLUMNS[:3]
+    assert sorted(change.select("legacy_entity_code", "n_employees", first, second, third).collect()) == [
+        ("Acquired", 1, 2.5, None, 0.0), ("Origin", 3, 1.25, -0.5, 0.0)]
+
+
+def test_cohort_change_sends_each_wave_of_an_employee_once(spark):
+    answers = [survey(i, wave, True) for i in range(40) for wave in range(1, 21)]
+    change = engagement_change_by_cohort(frame(spark, "engagement", answers),
+                                         frame(spark, "employees", [employee(i) for i in range(40)]))
+    plan = change._jdf.queryExecution().executedPlan().toString().splitlines()
+    picks = [i for i, line in enumerate(plan) if "min_by(" in line]
+    assert picks and not any("Exchange" in line for line in plan[picks[0]:picks[-1]])
+    assert change.first().n_employees == 40
