Engagement breaks: look up departments before summing surveys

Symptom: engagement_breaks_by_department moved every survey through three shuffles, the last of them wider than the surveys themselves.
Evidence: Over 2.7 million survey rows it wrote 192 MB of shuffle: 63 MB to drop copies, 54 MB to sum per employee and wave, and 67 MB to bring 24 sums a row to the departments. Nearly every employee answers once a wave, so those sums saved few rows.
Fix: Surveys meet the department of their employee right after copies are dropped and are summed there. Ids with 1% or more of the surveys, at most 100, get their department from a broadcast table, so none of them fills a task.
Effect: at 1 GB of input CPU 416 -> 319 s, shuffle 2.00 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.42 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 1217 -> 968 s, shuffle 12.45 -> 8.03 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 2.51 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 373 -> 338 s, shuffle 1.86 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.40 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -18,35 +18,57 @@ MIDDLE = 3.0
 #: Survey rows that one task groups. A task keeps a row for each group in memory.
 TASK_ROWS = 250_000
 
+#: Share of the answered surveys from which on an id is frequent: at most 100 ids are.
+FREQUENT_SHARE = 0.01
+
 _RUNS = ("department string, score string, first_wave int, last_wave int, n_values long, "
          "mean_score double, change double")
 
 
+def with_department(answers: DataFrame, departments: DataFrame, frequent: list[int],
+                    tasks: int) -> DataFrame:
+    """Answers with the department of their employee; those without one are left out.
+
+    The surveys of ``frequent`` ids, such as the survey system's placeholder,
+    would fill one task of the join. These ids are few, so their departments
+    are broadcast, and their surveys are dealt out by response_id instead.
+    Dealing the departments out to ``tasks`` makes Spark do the same with the
+    answers, unless all departments turn out small enough to broadcast.
+    """
+    is_frequent = F.col("employee_id").isin(frequent)
+    of_frequent = F.broadcast(departments.where(is_frequent)
+                              .withColumnRenamed("department", "_of_frequent"))
+    key = F.when(is_frequent, F.col("response_id")).otherwise(F.col("employee_id"))
+    return (answers.join(of_frequent, "employee_id", "left")
+            .where(~is_frequent | F.col("_of_frequent").isNotNull())
+            .withColumn("employee_id", key).drop("response_id")
+            .join(departments.repartition(tasks, "employee_id"), "employee_id", "left")
+            .withColumn("department", F.coalesce("_of_frequent", "department"))
+            .where(F.col("department").isNotNull()))
+
+
 def wave_sums(engagement: DataFrame, employees: DataFrame) -> DataFrame:
     """(department, score, wave_number, n, total, squares) of answered surveys.
 
-    Surveys delivered twice count once. They are summed per employee before
-    the department is looked up, so no id brings more than a row per wave.
+    Surveys delivered twice count once. The others meet the department of their
+    employee as they are, since sums per employee and wave would be wider.
     The number of tasks follows the number of surveys, which keeps the memory
     of a task the same for any table size.
     """
     tasks = 1 + engagement.count() // TASK_ROWS
-    answers = (engagement.where(is_true("response_flag") & F.col("employee_id").isNotNull())
-               .select("response_id", "employee_id", "wave_number", *S.SCORE_COLUMNS)
+    answered = engagement.where(is_true("response_flag") & F.col("employee_id").isNotNull())
+    frequent = answered.stat.freqItems(["employee_id"], FREQUENT_SHARE).first()[0]
+    answers = (answered.select("response_id", "employee_id", "wave_number", *S.SCORE_COLUMNS)
                .repartition(tasks, "response_id").dropDuplicates(["response_id"]))
-    sums = {}
-    for score in S.SCORE_COLUMNS:
-        value = F.when(~F.isnan(score), F.col(score) - MIDDLE)
-        sums |= {f"n_{score}": F.count(value), f"total_{score}": F.sum(value),
-                 f"squares_{score}": F.sum(value * value)}
-    per_employee = (answers.repartition(tasks, "employee_id", "wave_number")
-                    .groupBy("employee_id", "wave_number")
-                    .agg(*[total.alias(name) for name, total in sums.items()])
-                    .repartition(tasks, "employee_id"))
     departments = newest_extract(employees.select("employee_id", "department", "extracted_at")).where(
         F.col("department").isNotNull()).select("employee_id", "department")
-    per_wave = (per_employee.join(departments, "employee_id").groupBy("department", "wave_number")
-                .agg(*[F.sum(name).alias(name) for name in sums]))
+    sums = []
+    for score in S.SCORE_COLUMNS:
+        value = F.when(~F.isnan(score), F.col(score) - MIDDLE)
+        sums += [F.count(value).alias(f"n_{score}"), F.sum(value).alias(f"total_{score}"),
+                 F.sum(value * value).alias(f"squares_{score}")]
+    per_wave = (with_department(answers, departments, frequent, tasks)
+                .groupBy("department", "wave_number").agg(*sums))
     each = F.explode(F.array(*[
         F.struct(F.lit(score).alias("score"), F.col(f"n_{score}").alias("n"),
                  F.col(f"total_{score}").alias("total"), F.col(f"squares_{score}").alias("squares"))

@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from staffscope import schema as S
 from staffscope.plans import comments, engagement_breaks, exit_risk, selection_quartiles
@@ -65,6 +66,49 @@ def test_more_surveys_take_more_tasks_not_larger_ones(spark, monkeypatch):
     assert sorted(map(tuple, sums.collect())) == whole and len(whole) == 5 * len(S.SCORE_COLUMNS)
 
 
+def test_surveys_of_frequent_ids_spread_over_tasks_and_count_as_before(spark, monkeypatch):
+    monkeypatch.setattr(engagement_breaks, "TASK_ROWS", 20)
+    departments = {7: "Legal", 8: None} | dict.fromkeys(range(100, 140), "Sales")
+    ids = [7] * 100 + [8] * 50 + [0] * 100 + [*departments] + [None]
+    # Response ids equal employee ids here and there, which must not mix them up.
+    answers = [survey(eid, i % 3, True, (float(i % 5), float("nan"), *(3.0,) * 5, None), i) for i, eid in enumerate(ids)]
+    surveys = frame(spark, S.ENGAGEMENT, answers + answers[::7] + [survey(7, 1, None), survey(7, 1, False)])
+    staff = frame(spark, S.EMPLOYEES, [employee(i, department=d) for i, d in departments.items()])
+    sums = engagement_breaks.wave_sums(surveys, staff)
+    first = S.SCORE_COLUMNS[0]
+    want = {}
+    for i, eid in enumerate(ids):
+        if departments.get(eid):
+            n, total, squares = want.get((departments[eid], i % 3), (0, 0.0, 0.0))
+            want[departments[eid], i % 3] = (n + 1, total + i % 5 - 3, squares + (i % 5 - 3) ** 2)
+    rows = sums.collect()
+    assert {(r.department, r.wave_number): (r.n, r.total, r.squares) for r in rows if r.score == first} == want
+    assert {r.score for r in rows} == {first, *S.SCORE_COLUMNS[2:7]}
+    answered = surveys.where("response_flag AND employee_id IS NOT NULL")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed = engagement_breaks.with_department(
+            answered, staff.select("employee_id", "department"), [7, 8, 0], 20).groupBy(
+                F.spark_partition_id().alias("task")).count().collect()
+        joined = sorted(map(tuple, sums.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert max(r["count"] for r in placed) < 50
+    assert joined == sorted(map(tuple, rows))
+
+
+def test_scores_move_once_after_copies_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(engagement_breaks, "TASK_ROWS", 10)
+    surveys = frame(spark, S.ENGAGEMENT, [survey(i % 40, i % 5, True, response_id=i) for i in range(200)])
+    sums = engagement_breaks.wave_sums(surveys, frame(spark, S.EMPLOYEES, [employee(i) for i in range(40)]))
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(response_id#\d+L, ", plan)
+    assert not re.search(r"hashpartitioning\(employee_id#\d+L, wave_number", plan)
+    nothing = frame(spark, S.ENGAGEMENT, [])
+    assert engagement_breaks.wave_sums(nothing, frame(spark, S.EMPLOYEES, [employee(1)])).collect() == []
+
+
 # --- quartiles of selections ---------------------------------------------------------
 
 def within_one_percent(found: float, values: np.ndarray, p: float) -> bool:
